@@ -23,30 +23,30 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tickerlake.operators import conform
 from tickerlake.plans import layers
 from tickerlake.schemas import (
+    struct_of,
     MARKET_EVENTS_COLUMNS, NEWS_ANALYTICS_COLUMNS, SILVER_NEWS_COLUMNS, SILVER_STOCKS_COLUMNS,
     STOCK_ANALYTICS_COLUMNS,
 )
 from tickerlake.sources import sinks
 
 
-BRONZE_STOCKS_SCHEMA = StructType.fromDDL(
+BRONZE_STOCKS_SCHEMA = struct_of(
     "run_date string, landed_at timestamp, open double, high double, low double, "
     "close double, volume double, dividends double, stock_splits double, ticker string, "
     "extracted_date string, ingestion_timestamp timestamp, source_system string, "
     "date string")
-BRONZE_NEWS_SCHEMA = StructType.fromDDL(
+BRONZE_NEWS_SCHEMA = struct_of(
     "scraped_date string, landed_at timestamp, stock string, news_id string, "
     "title string, summary string, pub_date string, provider string, "
     "provider_publish_time string, canonical_url string, thumbnail string, "
     "language string, region string, ingestion_timestamp timestamp, "
     "source_system string, date string")
-CLEAN_HEADLINES_SCHEMA = StructType.fromDDL("title string, date string, stock string")
-BRONZE_HEADLINES_SCHEMA = StructType.fromDDL(
+CLEAN_HEADLINES_SCHEMA = struct_of("title string, date string, stock string")
+BRONZE_HEADLINES_SCHEMA = struct_of(
     "title string, date string, stock string, ingestion_timestamp timestamp, "
     "source_system string")
 

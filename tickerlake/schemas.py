@@ -6,41 +6,57 @@ extra pass over the data and silently changes types when a feed drifts.
 
 from __future__ import annotations
 
-from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType, DataType, DateType, DoubleType, LongType, MapType, StringType, StructField,
+    StructType, TimestampType,
+)
+
+_SIMPLE_TYPES = {
+    "string": StringType(), "double": DoubleType(), "bigint": LongType(),
+    "timestamp": TimestampType(), "date": DateType(),
+}
 
 
-def _struct(spec: str) -> StructType:
-    return StructType.fromDDL(spec)
+def struct_of(spec: str, **nested: DataType) -> StructType:
+    """A schema from ``"name type, ..."``; a type not in the simple list is
+    looked up in ``nested`` by the field's name."""
+    fields = []
+    for part in spec.split(","):
+        name, type_name = part.strip().rsplit(" ", 1)
+        name = name.strip("`")
+        data_type = nested[name] if type_name == "nested" else _SIMPLE_TYPES[type_name]
+        fields.append(StructField(name, data_type))
+    return StructType(fields)
 
 
 # Input feeds, as landed.
-WATCHLIST = _struct(
+WATCHLIST = struct_of(
     "ticker string, company string, exchange string, currency string, tz string, "
     "added_on date, removed_on date, note string")
 
-PRICE_HISTORY = _struct(
+PRICE_HISTORY = struct_of(
     "run_date string, ticker string, bar_time timestamp, tz string, open double, "
     "high double, low double, close double, volume double, dividends double, "
     "stock_splits double")
 
-QUOTE_LANDINGS = _struct(
+QUOTE_LANDINGS = struct_of(
     "run_date string, landed_at timestamp, open double, high double, low double, "
     "close double, volume double, dividends double, stock_splits double, "
     "ticker string, extracted_date string")
 
-KEYED_QUOTE_FILES = _struct(
+KEYED_QUOTE_FILES = struct_of(
     "file_id bigint, run_date string, landed_at timestamp, body string")
 
-NEWS_LANDINGS = _struct(
+NEWS_LANDINGS = struct_of(
     "scraped_date string, landed_at timestamp, stock string, news_id string, "
     "title string, summary string, pub_date string, provider string, "
     "provider_publish_time string, canonical_url string, thumbnail string, "
     "language string, region string")
 
-NEWS_PAYLOADS = _struct(
+NEWS_PAYLOADS = struct_of(
     "response_id bigint, run_date string, fetched_at timestamp, stock string, body string")
 
-HEADLINE_ARCHIVE = _struct(
+HEADLINE_ARCHIVE = struct_of(
     "row_no bigint, title string, date string, stock string")
 
 INPUT_SCHEMAS = {
@@ -54,7 +70,7 @@ INPUT_SCHEMAS = {
 }
 
 # One landed quote row as written to a JSON landing folder.
-LANDED_QUOTE = _struct(
+LANDED_QUOTE = struct_of(
     "run_date string, ticker string, open double, high double, low double, "
     "close double, volume double, dividends double, stock_splits double, "
     "extracted_date string")
@@ -69,11 +85,13 @@ LANDED_NEWS = StructType([StructField(c, StringType()) for c in LANDED_NEWS_COLU
 
 # Envelope of one raw news response. providerPublishTime arrives as a number
 # or a string; reading it as a string keeps the number's digits as text.
-ARTICLE_CONTENT = _struct(
-    "title string, summary string, pubDate string, "
-    "provider struct<displayName: string>, providerPublishTime string, "
-    "canonicalUrl struct<url: string>, thumbnail struct<originalUrl: string>, "
-    "language string, region string")
+ARTICLE_CONTENT = struct_of(
+    "title string, summary string, pubDate string, provider nested, "
+    "providerPublishTime string, canonicalUrl nested, thumbnail nested, "
+    "language string, region string",
+    provider=struct_of("displayName string"),
+    canonicalUrl=struct_of("url string"),
+    thumbnail=struct_of("originalUrl string"))
 NEWS_ENVELOPE = StructType([
     StructField("stock", StringType()),
     StructField("articles", ArrayType(StructType([
@@ -83,7 +101,7 @@ NEWS_ENVELOPE = StructType([
 ])
 
 # Keyed quote file: ticker -> quote fields (no ticker inside the value).
-KEYED_QUOTE = _struct(
+KEYED_QUOTE = struct_of(
     "Open double, High double, Low double, Close double, Volume double, "
     "Dividends double, `Stock Splits` double, extracted_date string")
 KEYED_QUOTE_BODY = MapType(StringType(), KEYED_QUOTE)

@@ -35,14 +35,19 @@ def build_session(master: str | None = None, app_name: str = "tickerlake",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of this session; raises when none is set."""
+    """The shared checkpoint folder of this session.
+
+    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint
+    directory). Only when neither is set does the library set its own, under
+    the session's warehouse folder - the one location every session already
+    names - so that local runs work without extra settings.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "no checkpoint directory: set spark.checkpoint.dir (or call "
-            "SparkContext.setCheckpointDir) to a folder shared by the cluster")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        root = f"{warehouse}/_checkpoints"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
