@@ -108,11 +108,13 @@ class Lake:
 # ---------------------------------------------------------------- readers
 
 def read_bronze_stocks(spark: SparkSession, lake: Lake) -> DataFrame:
-    return sinks.read_committed(spark, lake.bronze_stocks, BRONZE_STOCKS_SCHEMA)
+    return sinks.read_committed(spark, lake.bronze_stocks, BRONZE_STOCKS_SCHEMA,
+                                require_marker=False)
 
 
 def read_bronze_news(spark: SparkSession, lake: Lake) -> DataFrame:
-    return sinks.read_committed(spark, lake.bronze_news, BRONZE_NEWS_SCHEMA)
+    return sinks.read_committed(spark, lake.bronze_news, BRONZE_NEWS_SCHEMA,
+                                require_marker=False)
 
 
 def read_clean_headlines(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -190,8 +192,8 @@ def write_gold(spark: SparkSession, lake: Lake) -> None:
 
 
 def table_count(spark: SparkSession, root: str) -> int:
-    """Rows a committed table holds (Parquet footers only; no column is read)."""
-    return sinks.read_committed(spark, root).count()
+    """Rows a table holds (Parquet footers only; no column is read)."""
+    return sinks.read_committed(spark, root, require_marker=False).count()
 
 
 def refresh_all(spark: SparkSession, root: str, quote_landings: DataFrame,

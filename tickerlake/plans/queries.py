@@ -58,9 +58,20 @@ def news_analytics_plan(spark: SparkSession, folder: str) -> DataFrame:
     return layers.news_analytics(silver_news_plan(spark, folder))
 
 
+def stored_silver(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Silver prices and news computed once and stored under the work folder.
+
+    The same-day join reads each side twice (matched rows and bars without
+    news), so both inputs are stored rather than recomputed from the feeds.
+    """
+    root = work_folder(spark, "silver")
+    stocks = sinks.materialize(spark, silver_stocks_plan(spark, folder), f"{root}/stocks")
+    news = sinks.materialize(spark, silver_news_plan(spark, folder), f"{root}/news")
+    return stocks, news
+
+
 def market_events_plan(spark: SparkSession, folder: str) -> DataFrame:
-    return layers.market_events(silver_stocks_plan(spark, folder),
-                                silver_news_plan(spark, folder))
+    return layers.market_events(*stored_silver(spark, folder))
 
 
 # ---------------------------------------------------------------- stored layers

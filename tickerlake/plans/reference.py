@@ -22,5 +22,6 @@ def reference_sql(name: str) -> str:
 
 
 def available() -> list[str]:
-    """Names of the queries that have reference SQL."""
-    return sorted(p.stem for p in _HERE.glob("*.sql"))
+    """Names of the queries that have reference SQL (``_name.sql`` files are
+    shared building blocks, not queries)."""
+    return sorted(p.stem for p in _HERE.glob("*.sql") if not p.stem.startswith("_"))

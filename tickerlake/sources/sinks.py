@@ -27,9 +27,16 @@ def is_committed(spark: SparkSession, root: str) -> bool:
     return _path_exists(spark, f"{root.rstrip('/')}/_SUCCESS")
 
 
-def read_committed(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame:
-    """Read a table folder only if its last write finished."""
-    if not is_committed(spark, root):
+def read_committed(spark: SparkSession, root: str, schema: StructType | None = None,
+                   require_marker: bool = True) -> DataFrame:
+    """Read a table folder only if its last write finished.
+
+    Snapshot tables written with dynamic partition overwrite carry no job
+    marker (each date folder is swapped in whole at commit), so for them
+    ``require_marker=False`` only requires the folder to exist.
+    """
+    ready = is_committed(spark, root) if require_marker else _path_exists(spark, root)
+    if not ready:
         raise RuntimeError(f"table at {root} is missing or its last write did not finish")
     reader = spark.read.option("basePath", root)
     if schema is not None:
@@ -148,3 +155,13 @@ def read_partitioned(spark: SparkSession, root: str, columns: list[str]) -> Data
     if not is_committed(spark, root):
         raise RuntimeError(f"table at {root} is missing or its last write did not finish")
     return scan_partitioned(spark, root).select(*columns)
+
+
+def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet to ``path`` and return it read back.
+
+    Cuts the lineage of an intermediate result that a plan reads more than
+    once, so it is computed once; the stored copy survives lost executors.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
