@@ -140,14 +140,17 @@ def clean_headlines(archive: DataFrame) -> DataFrame:
                    & F.col("stock").isNotNull() & (F.col("stock") != "")))
 
 
-def live_news_rows(landed: DataFrame, time_col: str = "landed_at") -> DataFrame:
-    """Current-landing live news to silver columns (before validation)."""
+def live_news_rows(landed: DataFrame, time_col: str = "landed_at",
+                   keep: Sequence[str] = ()) -> DataFrame:
+    """Current-landing live news to silver columns (before validation);
+    ``keep`` names landing columns to carry along unchanged."""
     return landed.select(
         normalize_ticker(F.col("stock")).alias("ticker"),
         *[trim_spaces(F.col(c)).alias(c) for c in NEWS_TEXT_COLUMNS],
         parse_instant(F.col("pub_date")).alias("event_time"),
         F.lit(LIVE_SOURCE).alias("source_system"),
-        F.col(time_col).alias("ingestion_timestamp"))
+        F.col(time_col).alias("ingestion_timestamp"),
+        *keep)
 
 
 def archive_news_rows(headlines: DataFrame,

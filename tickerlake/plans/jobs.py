@@ -191,6 +191,24 @@ def write_gold(spark: SparkSession, lake: Lake) -> None:
     sinks.write_compacted(layers.news_analytics(news), lake.news_analytics, max_files=4)
 
 
+def build_gold(spark: SparkSession, root: str, quote_landings: DataFrame,
+               news_landings: DataFrame, headline_archive: DataFrame) -> Lake:
+    """Write silver and gold tables straight from the landed feeds.
+
+    The bronze selection (current landing per run date) runs inside the
+    silver plans instead of being stored per run date; used when only the
+    published layers are needed.
+    """
+    lake = Lake(root)
+    stocks = layers.silver_stocks(layers.bronze_stocks(quote_landings))
+    news = layers.silver_news(layers.bronze_news(news_landings),
+                              conform.clean_headlines(headline_archive))
+    sinks.write_partitioned(stocks, lake.silver_stocks)
+    sinks.write_partitioned(news, lake.silver_news)
+    write_gold(spark, lake)
+    return lake
+
+
 def table_count(spark: SparkSession, root: str) -> int:
     """Rows a table holds (Parquet footers only; no column is read)."""
     return sinks.read_committed(spark, root, require_marker=False).count()

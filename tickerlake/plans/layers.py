@@ -66,13 +66,18 @@ def valid_quotes(bronze: DataFrame, drop_nan: bool = False) -> DataFrame:
     return conform.valid_quotes(normalized_quotes(bronze), drop_nan=drop_nan)
 
 
-def silver_stocks(bronze: DataFrame, drop_nan: bool = False) -> DataFrame:
+def silver_stocks(bronze: DataFrame, drop_nan: bool = False,
+                  month_of: tuple[int, int] | None = None) -> DataFrame:
     """One valid, latest bar per (ticker, event_date).
 
     Validation runs before the dedupe, so an incomplete newer delivery never
-    hides a complete older one.
+    hides a complete older one. ``month_of=(year, month)`` keeps only bars of
+    that month; the filter runs before the dedupe (the month is a function of
+    the dedupe key, so the result is the same month of the full table).
     """
     valid = valid_quotes(bronze, drop_nan).select(*SILVER_STOCKS_COLUMNS)
+    if month_of is not None:
+        valid = valid.where((F.col("year") == month_of[0]) & (F.col("month") == month_of[1]))
     return dedupe_quotes(valid, SILVER_STOCKS_COLUMNS).select(*SILVER_STOCKS_COLUMNS)
 
 
