@@ -22,7 +22,10 @@ def _local(path: str) -> str:
 
 def test_snapshot_rewrite_replaces_only_that_day(spark):
     root = work_folder(spark, "snapshots")
-    day = lambda d, v: spark.createDataFrame([(d, v)], "date string, v long")
+
+    def day(d, v):
+        return spark.createDataFrame([(d, v)], "date string, v long")
+
     write_snapshots(day("2026-01-01", 1), root)
     write_snapshots(day("2026-01-02", 2), root)
     write_snapshots(day("2026-01-01", 3), root)

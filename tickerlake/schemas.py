@@ -7,13 +7,13 @@ extra pass over the data and silently changes types when a feed drifts.
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    ArrayType, DataType, DateType, DoubleType, LongType, MapType, StringType, StructField,
-    StructType, TimestampType,
+    ArrayType, DataType, DateType, DoubleType, IntegerType, LongType, MapType, StringType,
+    StructField, StructType, TimestampType,
 )
 
 _SIMPLE_TYPES = {
     "string": StringType(), "double": DoubleType(), "bigint": LongType(),
-    "timestamp": TimestampType(), "date": DateType(),
+    "timestamp": TimestampType(), "date": DateType(), "int": IntegerType(),
 }
 
 
@@ -131,3 +131,8 @@ NEWS_ANALYTICS_COLUMNS = [
     "ticker", "event_date", "news_count", "unique_providers", "year", "month",
 ]
 
+
+SILVER_NEWS = struct_of(
+    "ticker string, title string, summary string, event_time timestamp, provider string, "
+    "news_id string, canonical_url string, thumbnail string, source_system string, "
+    "ingestion_timestamp timestamp, year int, month int, day int")
