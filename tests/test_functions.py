@@ -27,6 +27,9 @@ def test_parse_instant_accepts_iso_forms(spark):
         "2024-01-05T10:00:00.123Z": dt.datetime(2024, 1, 5, 10, 0, 0, 123000, tzinfo=UTC),
         "2024-01-05 10:00:00+05:30": dt.datetime(2024, 1, 5, 4, 30, tzinfo=UTC),
         "2020-06-05 22:30:54-04:00": dt.datetime(2020, 6, 6, 2, 30, 54, tzinfo=UTC),
+        "2024-01-05Z": dt.datetime(2024, 1, 5, tzinfo=UTC),
+        "2024-01-05+02:00": dt.datetime(2024, 1, 4, 22, tzinfo=UTC),
+        "2024-01-05T10:00:00.5-01:00": dt.datetime(2024, 1, 5, 11, 0, 0, 500000, tzinfo=UTC),
     }
     for text, expected in cases.items():
         got = _one(spark, F.unix_micros(parse_instant(F.col("v"))), text)
@@ -35,7 +38,8 @@ def test_parse_instant_accepts_iso_forms(spark):
 
 def test_parse_instant_rejects_other_text(spark):
     for text in ["2020", "01/05/2024 10:00", "junk", "", "NaT", "Invalid Date", "N/A",
-                 "2024/01/05", "2024-01-05T10:00:00+0530", "2024-01-05T10:00Z", None]:
+                 "2024/01/05", "2024-01-05T10:00:00+0530", "2024-01-05T10:00Z", "2024-02-30",
+                 " 2024-01-05", "2024-01-05 ", None]:
         assert _one(spark, parse_instant(F.col("v")), text) is None, text
 
 

@@ -26,20 +26,28 @@ MICROS_PER_DAY = 86_400_000_000
 
 
 def parse_instant(text: Column) -> Column:
-    """ISO date or date-time text to a timestamp; other text gives NULL."""
-    day = F.regexp_extract(text, ISO_INSTANT, 1)
-    clock = F.regexp_extract(text, ISO_INSTANT, 2)
-    zone = F.regexp_extract(text, ISO_INSTANT, 3)
-    canonical = F.concat(
-        day, F.lit("T"),
-        F.when(clock == "", F.lit("00:00:00")).otherwise(clock),
-        F.when(zone == "", F.lit("Z")).otherwise(zone))
+    """ISO date or date-time text to a timestamp; other text gives NULL.
+
+    One regular-expression test validates the shape; the canonical form is then
+    assembled with substrings: the date, ``T``, the time (midnight when absent)
+    and the offset (``Z`` when absent).
+    """
+    day = F.substring(text, 1, 10)
+    has_clock = F.substring(text, 11, 1).isin("T", " ")
+    has_zone = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
+    with_clock = F.concat(day, F.lit("T"), F.substring(text, 12, 1 << 20),
+                          F.when(has_zone, F.lit("")).otherwise(F.lit("Z")))
+    zone_only = F.substring(text, 11, 1 << 20)
+    without_clock = F.concat(day, F.lit("T00:00:00"),
+                             F.when(zone_only == "", F.lit("Z")).otherwise(zone_only))
+    canonical = F.when(has_clock, with_clock).otherwise(without_clock)
     return F.when(text.rlike(ISO_INSTANT), F.try_to_timestamp(canonical))
 
 
 def utc_date(ts: Column) -> Column:
     """The UTC calendar day of an instant."""
-    days = F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int")
+    micros = F.unix_micros(ts)
+    days = F.floor(micros / F.lit(MICROS_PER_DAY)).cast("int")
     return F.date_from_unix_date(days)
 
 
@@ -53,9 +61,14 @@ def utc_day_text(text: Column) -> Column:
     return F.date_format(utc_date(parse_instant(text)), "yyyy-MM-dd")
 
 
+def midnight_utc(day: Column) -> Column:
+    """Midnight UTC of a date, as a timestamp."""
+    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * 86_400)
+
+
 def day_start(day_text: Column) -> Column:
-    """Midnight UTC of a ``yyyy-MM-dd`` day."""
-    return parse_instant(day_text)
+    """Midnight UTC of a ``yyyy-MM-dd`` day; other text gives NULL."""
+    return midnight_utc(F.try_to_date(day_text, "yyyy-MM-dd"))
 
 
 def calendar_parts(day: Column) -> dict[str, Column]:

@@ -7,10 +7,25 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerlake.schemas import INPUT_SCHEMAS
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer tasks than the cluster has cores.
+
+    A feed stored as one small file with one row group scans as a single
+    task, which would run all row-level parsing before the first shuffle on
+    one core. Such a scan is redistributed round-robin; a scan that already
+    has enough tasks (any feed at scale) is left alone, so no shuffle is added
+    where the input is large.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet`` with the feed's declared schema."""
     schema = INPUT_SCHEMAS[name]
-    return spark.read.schema(schema).parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spread(spark.read.schema(schema).parquet(f"{folder.rstrip('/')}/{name}.parquet"))
 
 
 class Feeds:
