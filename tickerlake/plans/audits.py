@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.operators import audit, conform
-from tickerlake.plans import layers
+from tickerlake.plans import jobs, layers
 from tickerlake.plans.queries import (
     bronze_live_news, bronze_quotes, cleaned_headlines, market_events_plan,
     news_analytics_plan, silver_news_plan, silver_stocks_plan, stock_analytics_plan,
@@ -144,6 +144,6 @@ def events_without_news(spark: SparkSession, folder: str) -> DataFrame:
 def file_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Data files of the written stock analytics table: path, partition, size, rows."""
     root = work_folder(spark, "stock_analytics_files")
-    sinks.write_partitioned(stock_analytics_plan(spark, folder), root)
+    sinks.write_partitioned(stock_analytics_plan(spark, folder), root, jobs.EVENT_CLUSTER)
     return manifest_of(spark, root)
 

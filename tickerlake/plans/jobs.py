@@ -51,6 +51,12 @@ BRONZE_HEADLINES_SCHEMA = struct_of(
     "source_system string")
 
 
+# Keys after (year, month) by which layer rows are clustered before writing.
+STOCK_CLUSTER = ("ticker", "event_date")
+NEWS_CLUSTER = ("ticker", "event_time")
+EVENT_CLUSTER = ("ticker", "event_time")
+
+
 class Lake:
     """Folder layout of one lake root."""
 
@@ -172,22 +178,22 @@ def write_bronze_headlines(spark: SparkSession, lake: Lake,
 def write_silver_stocks(spark: SparkSession, lake: Lake, drop_nan: bool = False) -> None:
     """Rebuild silver prices from every bronze snapshot."""
     sinks.write_partitioned(layers.silver_stocks(read_bronze_stocks(spark, lake), drop_nan),
-                            lake.silver_stocks)
+                            lake.silver_stocks, STOCK_CLUSTER)
 
 
 def write_silver_news(spark: SparkSession, lake: Lake) -> None:
     """Rebuild silver news from every live snapshot and the stamped archive."""
     live = read_bronze_news(spark, lake)
     archive = sinks.read_committed(spark, lake.bronze_headlines, BRONZE_HEADLINES_SCHEMA)
-    sinks.write_partitioned(layers.silver_news(live, archive), lake.silver_news)
+    sinks.write_partitioned(layers.silver_news(live, archive), lake.silver_news, NEWS_CLUSTER)
 
 
 def write_gold(spark: SparkSession, lake: Lake) -> None:
     """Rebuild the three gold tables from silver."""
     stocks = read_silver_stocks(spark, lake)
     news = read_silver_news(spark, lake)
-    sinks.write_partitioned(layers.market_events(stocks, news), lake.market_events)
-    sinks.write_partitioned(layers.stock_analytics(stocks), lake.stock_analytics)
+    sinks.write_partitioned(layers.market_events(stocks, news), lake.market_events, EVENT_CLUSTER)
+    sinks.write_partitioned(layers.stock_analytics(stocks), lake.stock_analytics, EVENT_CLUSTER)
     sinks.write_compacted(layers.news_analytics(news), lake.news_analytics, max_files=4)
 
 
@@ -203,12 +209,32 @@ def build_gold(spark: SparkSession, root: str, quote_landings: DataFrame,
     stocks = layers.silver_stocks(layers.bronze_stocks(quote_landings))
     news = layers.silver_news(layers.bronze_news(news_landings),
                               conform.clean_headlines(headline_archive))
-    sinks.write_partitioned(stocks, lake.silver_stocks)
-    sinks.write_partitioned(news, lake.silver_news)
+    sinks.write_partitioned(stocks, lake.silver_stocks, STOCK_CLUSTER)
+    sinks.write_partitioned(news, lake.silver_news, NEWS_CLUSTER)
     write_gold(spark, lake)
     return lake
 
 
+def backfill_headline_archive(spark: SparkSession, root: str, archive: DataFrame,
+                              news_landings: DataFrame,
+                              ingested_at: dt.datetime = conform.ARCHIVE_INGESTED_AT,
+                              ) -> DataFrame:
+    """Load the historical archive by hand and rebuild silver news with it.
+
+    Cleans the archive (replacing the cleaned table), stamps it as its own
+    bronze table (replacing it), then rebuilds silver news from the stamped
+    archive and the current live landings. Every step replaces its output, so
+    running the backfill twice gives the same tables.
+    """
+    lake = Lake(root)
+    write_clean_headlines(archive, lake)
+    write_bronze_headlines(spark, lake, ingested_at)
+    stamped = sinks.read_committed(spark, lake.bronze_headlines, BRONZE_HEADLINES_SCHEMA)
+    sinks.write_partitioned(layers.silver_news(layers.bronze_news(news_landings), stamped),
+                            lake.silver_news, NEWS_CLUSTER)
+    return read_silver_news(spark, lake)
+
+
 def table_count(spark: SparkSession, root: str) -> int:
     """Rows a table holds (Parquet footers only; no column is read)."""
     return sinks.read_committed(spark, root, require_marker=False).count()

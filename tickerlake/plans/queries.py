@@ -103,42 +103,44 @@ def clean_headlines(spark: SparkSession, folder: str) -> DataFrame:
 def silver_stocks(spark: SparkSession, folder: str) -> DataFrame:
     """Silver prices, written by year and month and read back."""
     root = work_folder(spark, "silver_stocks")
-    sinks.write_partitioned(silver_stocks_plan(spark, folder), root)
+    sinks.write_partitioned(silver_stocks_plan(spark, folder), root, jobs.STOCK_CLUSTER)
     return sinks.read_partitioned(spark, root, SILVER_STOCKS_COLUMNS)
 
 
 def silver_stocks_drop_nan(spark: SparkSession, folder: str) -> DataFrame:
     """Silver prices where a NaN price or volume invalidates a delivery."""
     root = work_folder(spark, "silver_stocks_drop_nan")
-    sinks.write_partitioned(silver_stocks_plan(spark, folder, drop_nan=True), root)
+    sinks.write_partitioned(silver_stocks_plan(spark, folder, drop_nan=True), root,
+                            jobs.STOCK_CLUSTER)
     return sinks.read_partitioned(spark, root, SILVER_STOCKS_COLUMNS)
 
 
 def silver_news(spark: SparkSession, folder: str) -> DataFrame:
     """Silver news, written by year and month and read back."""
     root = work_folder(spark, "silver_news")
-    sinks.write_partitioned(silver_news_plan(spark, folder), root)
+    sinks.write_partitioned(silver_news_plan(spark, folder), root, jobs.NEWS_CLUSTER)
     return sinks.read_partitioned(spark, root, SILVER_NEWS_COLUMNS)
 
 
 def silver_news_per_ticker(spark: SparkSession, folder: str) -> DataFrame:
     """Silver news keeping one row per (ticker, article id)."""
     root = work_folder(spark, "silver_news_per_ticker")
-    sinks.write_partitioned(silver_news_plan(spark, folder, keys=("ticker", "news_id")), root)
+    sinks.write_partitioned(silver_news_plan(spark, folder, keys=("ticker", "news_id")), root,
+                            jobs.NEWS_CLUSTER)
     return sinks.read_partitioned(spark, root, SILVER_NEWS_COLUMNS)
 
 
 def gold_market_events(spark: SparkSession, folder: str) -> DataFrame:
     """Bars with same-day news and price moves, written and read back."""
     root = work_folder(spark, "gold_market_events")
-    sinks.write_partitioned(market_events_plan(spark, folder), root)
+    sinks.write_partitioned(market_events_plan(spark, folder), root, jobs.EVENT_CLUSTER)
     return sinks.read_partitioned(spark, root, MARKET_EVENTS_COLUMNS)
 
 
 def gold_stock_analytics(spark: SparkSession, folder: str) -> DataFrame:
     """Daily price metrics, written and read back."""
     root = work_folder(spark, "gold_stock_analytics")
-    sinks.write_partitioned(stock_analytics_plan(spark, folder), root)
+    sinks.write_partitioned(stock_analytics_plan(spark, folder), root, jobs.EVENT_CLUSTER)
     return sinks.read_partitioned(spark, root, STOCK_ANALYTICS_COLUMNS)
 
 
@@ -154,3 +156,10 @@ def refresh_all(spark: SparkSession, folder: str) -> DataFrame:
     feeds = Feeds(spark, folder)
     return jobs.refresh_all(spark, work_folder(spark, "refresh_all"), feeds.quote_landings,
                             feeds.news_landings, feeds.headline_archive)
+
+
+def backfill_headline_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean and stamp the archive, then rebuild silver news with the live feed."""
+    feeds = Feeds(spark, folder)
+    return jobs.backfill_headline_archive(spark, work_folder(spark, "backfill"),
+                                          feeds.headline_archive, feeds.news_landings)

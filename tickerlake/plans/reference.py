@@ -15,10 +15,14 @@ _HERE = Path(__file__).parent
 _PLACEHOLDER = re.compile(r"\$\{(\w+)\}")
 
 
+def expand_sql(text: str) -> str:
+    """Replace every ``${name}`` in ``text`` by the expanded SQL of ``name``."""
+    return _PLACEHOLDER.sub(lambda m: f"(\n{reference_sql(m.group(1))}\n)", text)
+
+
 def reference_sql(name: str) -> str:
     """The expanded reference SQL of a query."""
-    text = (_HERE / f"{name}.sql").read_text()
-    return _PLACEHOLDER.sub(lambda m: f"(\n{reference_sql(m.group(1))}\n)", text)
+    return expand_sql((_HERE / f"{name}.sql").read_text())
 
 
 def available() -> list[str]:

@@ -88,7 +88,8 @@ def load_by_name(spark: SparkSession, folder: str) -> DataFrame:
     """Append the stock analytics folder into an upper-case, reordered table."""
     root = work_folder(spark, "load_by_name")
     gold = f"{root}/gold/stock_analytics"
-    sinks.write_partitioned(layers.stock_analytics(silver_stocks_plan(spark, folder)), gold)
+    sinks.write_partitioned(layers.stock_analytics(silver_stocks_plan(spark, folder)), gold,
+                            jobs.EVENT_CLUSTER)
     gold_schema = sinks.read_partitioned(spark, gold, STOCK_ANALYTICS_COLUMNS).schema
     fields = [("LOAD_NOTE", "string")] + [(f.name.upper(), f.dataType.simpleString())
                                           for f in reversed(gold_schema.fields)]
@@ -136,7 +137,8 @@ def rebuild_gold_month(spark: SparkSession, folder: str, year: int = 2026,
                        month: int = 3) -> DataFrame:
     """Rebuild March 2026 of the stored stock analytics table in place."""
     root = work_folder(spark, "rebuild_gold_month")
-    sinks.write_partitioned(layers.stock_analytics(silver_stocks_plan(spark, folder)), root)
+    sinks.write_partitioned(layers.stock_analytics(silver_stocks_plan(spark, folder)), root,
+                            jobs.EVENT_CLUSTER)
     bronze = layers.bronze_stocks(Feeds(spark, folder).quote_landings)
     stocks = layers.silver_stocks(bronze, month_of=(year, month))
     return rebuild_month(spark, root, stocks, year, month)

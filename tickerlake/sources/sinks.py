@@ -8,6 +8,8 @@ job that was stopped half-way is detected rather than read as if complete.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -74,8 +76,25 @@ def write_snapshots(df: DataFrame, root: str, date_col: str = "date") -> None:
      .parquet(root))
 
 
-def write_partitioned(df: DataFrame, root: str) -> None:
-    """Replace a whole table, laid out in ``year=/month=`` folders."""
+def cluster_for_write(df: DataFrame, cluster_by: Sequence[str]) -> DataFrame:
+    """Range-partition rows on (year, month, *cluster_by) before a partitioned write.
+
+    Each task then holds a contiguous key range, so it writes about one file
+    instead of one file per month it happens to hold (tasks x months small
+    files). The trailing keys let a month dominated by one ticker still be
+    split across tasks, and leave files sorted for min/max pruning.
+    """
+    return df.repartitionByRange("year", "month", *cluster_by)
+
+
+def write_partitioned(df: DataFrame, root: str, cluster_by: Sequence[str] | None = None) -> None:
+    """Replace a whole table, laid out in ``year=/month=`` folders.
+
+    With ``cluster_by`` the rows are first range-partitioned by month and
+    those keys (see ``cluster_for_write``).
+    """
+    if cluster_by:
+        df = cluster_for_write(df, cluster_by)
     (df.write.mode("overwrite")
      .option("partitionOverwriteMode", "static")
      .partitionBy("year", "month")
