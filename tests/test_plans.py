@@ -49,3 +49,9 @@ def test_partition_filters_and_pruning_reach_the_scan(spark):
     assert "PartitionFilters: [isnotnull(year" in plan or "PartitionFilters: [" in plan
     assert "month" in plan.split("PartitionFilters:")[1].split("]")[0]
     assert "ReadSchema: struct<v:bigint>" in plan
+
+
+def test_sampling_limits_each_task_before_the_shuffle(spark, sf0001):
+    from tickerlake.plans import analytics
+    plan = plan_of(analytics.sample_headlines_per_ticker(spark, sf0001))
+    assert "WindowGroupLimit" in plan
