@@ -55,3 +55,17 @@ def test_sampling_limits_each_task_before_the_shuffle(spark, sf0001):
     from tickerlake.plans import analytics
     plan = plan_of(analytics.sample_headlines_per_ticker(spark, sf0001))
     assert "WindowGroupLimit" in plan
+
+
+def test_same_day_join_shuffles_the_bars_once(spark, sf0001):
+    # Small test tables would be broadcast; the shuffle plan is the one used at scale.
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        events = queries.market_events_plan(spark, sf0001)
+        events.collect()
+        final = events._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "isFinalPlan=true" in final
+    assert "ReusedExchange" in final

@@ -34,9 +34,16 @@ def join_same_day(bars: DataFrame, news: DataFrame, keys: Sequence[str],
     """
     keys = list(keys)
     news = news.select(*keys, *news_columns)
-    matched = bars.join(news, keys, "inner")
+    has_keys = F.lit(True)
+    for k in keys:
+        has_keys = has_keys & F.col(k).isNotNull()
+    # Both joins read the same keyed bars, so Spark shuffles them once and
+    # reuses the exchange; a bar with a NULL key can match nothing.
+    keyed = bars.where(has_keys)
+    matched = keyed.join(news, keys, "inner")
     news_keys = news.select(*keys).distinct()
-    quiet = (bars.join(news_keys, keys, "left_anti")
+    quiet = (keyed.join(news_keys, keys, "left_anti")
+             .unionByName(bars.where(~has_keys))
              .withColumns({c: F.lit(None).cast(news.schema[c].dataType) for c in news_columns}))
     return matched.unionByName(quiet)
 
