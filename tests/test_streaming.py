@@ -40,8 +40,10 @@ def test_stream_equals_batch_after_restart(spark):
     root = work_folder(spark, "stream_silver")
     _write(spark, source, L1)
     first = stream_quotes(spark, source, root, files_per_batch=1)
-    assert sorted(r.ticker for r in first.collect()) == ["AAA", "BBB"]
+    assert sorted(first.collect()) == sorted(_batch_silver(spark, L1).collect())
     _write(spark, source, L2)
+    second = stream_quotes(spark, source, root, files_per_batch=1)
+    assert sorted(second.collect()) == sorted(_batch_silver(spark, L1 + L2).collect())
     _write(spark, source, L3)
     final = stream_quotes(spark, source, root, files_per_batch=1)
     expected = _batch_silver(spark, L1 + L2 + L3)
