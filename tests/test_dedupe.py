@@ -15,6 +15,7 @@ T1 = dt.datetime(2026, 8, 18, 22, 0)
 T2 = dt.datetime(2026, 8, 19, 22, 0)
 
 
+# Quote rows below are made up for the test.
 def quote(run_date, landed_at, ticker="AAPL", day="2026-08-18", o=1.0, h=2.0, lo=0.5, c=1.5,
           v=100.0, div=0.0):
     return Row(run_date=run_date, landed_at=landed_at, open=o, high=h, low=lo, close=c,

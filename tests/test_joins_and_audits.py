@@ -13,6 +13,7 @@ from tickerlake.operators.joins import join_same_day, next_bar_dates
 
 
 def test_bars_keep_one_row_per_article_or_one_without(spark):
+    # Bars and articles below are made up for the test.
     bars = spark.createDataFrame(
         [("A", dt.date(2026, 1, 5), 1.0), ("A", dt.date(2026, 1, 6), 2.0),
          ("B", dt.date(2026, 1, 5), 3.0)], "ticker string, d date, px double")

@@ -17,6 +17,7 @@ def landing(run_date, landed_at, rows):
             for t, d, o in rows]
 
 
+# Landings below are made up for the test.
 L1 = landing("2026-03-02", dt.datetime(2026, 3, 2, 22), [("AAA", "2026-03-02", 10.0),
                                                          ("BBB", "2026-03-02", 20.0)])
 # The same run date landed again: BBB's bar is gone, AAA is revised.

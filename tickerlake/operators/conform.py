@@ -1,6 +1,6 @@
 """Conformance: renaming, typing, lineage stamps and validity checks.
 
-Quotes and news are normalised into the silver column contracts here, before
+Quotes and news are normalised into the silver column layouts here, before
 any deduplication, and the validity rules are written once as ordered
 (reason, condition) lists so that the silver filters and the quarantine
 tables can never disagree.

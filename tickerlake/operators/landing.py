@@ -25,7 +25,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     """Hint a broadcast of ``df`` only after counting it; otherwise leave it.
 
     The count runs on the cluster (a partial aggregate), so nothing but one
-    number reaches the driver.
+    number reaches the Spark driver.
     """
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)

@@ -1,4 +1,4 @@
-"""Declared schemas of the input feeds and column contracts of the layers.
+"""Declared schemas of the input feeds and column layouts of the layers.
 
 Inputs are always read with these schemas, never inferred: inference costs an
 extra pass over the data and silently changes types when a feed drifts.
@@ -106,7 +106,7 @@ KEYED_QUOTE = struct_of(
     "Dividends double, `Stock Splits` double, extracted_date string")
 KEYED_QUOTE_BODY = MapType(StringType(), KEYED_QUOTE)
 
-# Column contracts of the layers, in output order.
+# Column layouts of the layers, in output order.
 SILVER_STOCKS_COLUMNS = [
     "ticker", "event_time", "open_price", "high_price", "low_price", "close_price",
     "volume", "dividends", "stock_splits", "ingestion_timestamp", "source_system",

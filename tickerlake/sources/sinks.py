@@ -170,7 +170,7 @@ def reload_table(spark: SparkSession, source_root: str, table: str, staging_path
 
 
 def read_partitioned(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
-    """Read a committed year/month table back in contract column order."""
+    """Read a committed year/month table back in its declared column order."""
     if not is_committed(spark, root):
         raise RuntimeError(f"table at {root} is missing or its last write did not finish")
     return scan_partitioned(spark, root).select(*columns)
