@@ -20,6 +20,7 @@ half-written output and leaves every table as one clean run would.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -192,9 +193,18 @@ def write_gold(spark: SparkSession, lake: Lake) -> None:
     """Rebuild the three gold tables from silver."""
     stocks = read_silver_stocks(spark, lake)
     news = read_silver_news(spark, lake)
-    sinks.write_partitioned(layers.market_events(stocks, news), lake.market_events, EVENT_CLUSTER)
-    sinks.write_partitioned(layers.stock_analytics(stocks), lake.stock_analytics, EVENT_CLUSTER)
-    sinks.write_compacted(layers.news_analytics(news), lake.news_analytics, max_files=4)
+    writes = [
+        lambda: sinks.write_partitioned(layers.market_events(stocks, news), lake.market_events,
+                                        EVENT_CLUSTER),
+        lambda: sinks.write_partitioned(layers.stock_analytics(stocks), lake.stock_analytics,
+                                        EVENT_CLUSTER),
+        lambda: sinks.write_compacted(layers.news_analytics(news), lake.news_analytics,
+                                      max_files=4),
+    ]
+    # The three tables depend only on silver, so they are written concurrently.
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for done in [pool.submit(write) for write in writes]:
+            done.result()
 
 
 def build_gold(spark: SparkSession, root: str, quote_landings: DataFrame,
@@ -252,12 +262,22 @@ def refresh_all(spark: SparkSession, root: str, quote_landings: DataFrame,
     written table with the rows it holds.
     """
     lake = Lake(root)
-    write_bronze_stocks(quote_landings, lake, run_date)
-    write_bronze_news(news_landings, lake, run_date)
-    write_clean_headlines(headline_archive, lake)
-    write_bronze_headlines(spark, lake, archive_ingested_at)
-    write_silver_stocks(spark, lake)
-    write_silver_news(spark, lake)
+
+    def stock_branch() -> None:
+        write_bronze_stocks(quote_landings, lake, run_date)
+        write_silver_stocks(spark, lake)
+
+    def news_branch() -> None:
+        write_bronze_news(news_landings, lake, run_date)
+        write_clean_headlines(headline_archive, lake)
+        write_bronze_headlines(spark, lake, archive_ingested_at)
+        write_silver_news(spark, lake)
+
+    # The two branches share nothing until the join, so their jobs are
+    # submitted from two threads and interleave on the cluster.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        for branch in [pool.submit(stock_branch), pool.submit(news_branch)]:
+            branch.result()
     write_gold(spark, lake)
     return refresh_report(spark, lake)
 
