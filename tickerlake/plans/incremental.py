@@ -60,11 +60,12 @@ def _swap_partitions(spark: SparkSession, rows: DataFrame, root: str, staging: s
 def merge_quotes(spark: SparkSession, root: str, incoming: DataFrame, staging: str) -> None:
     """Merge validated silver-price rows into the table at ``root``."""
     incoming = incoming.select(*SILVER_STOCKS_COLUMNS)
-    months = _months(incoming)
-    if not months:
-        return
     if sinks.is_committed(spark, root):
-        stored = sinks.read_partitioned(spark, root, SILVER_STOCKS_COLUMNS).where(_in_months(months))
+        # A semi-join on the partition columns lets dynamic partition pruning
+        # read only the months the incoming rows fall in.
+        months = incoming.select("year", "month").distinct()
+        stored = (sinks.read_partitioned(spark, root, SILVER_STOCKS_COLUMNS)
+                  .join(months, ["year", "month"], "left_semi"))
         candidates = stored.unionByName(incoming)
     else:
         candidates = incoming

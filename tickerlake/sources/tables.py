@@ -16,8 +16,13 @@ def spread(df: DataFrame) -> DataFrame:
     has enough tasks (any feed at scale) is left alone, so no shuffle is added
     where the input is large.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        tasks = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without the RDD API (remote clients) keep the scan as it is.
+        return df
+    if tasks < cores:
         return df.repartition(cores)
     return df
 
