@@ -60,6 +60,11 @@ def stamp_lineage(df: DataFrame, source: str, ingested_at: Column | dt.datetime
                            "source_system": F.lit(source)})
 
 
+def align_types(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Cast the named columns to the given types (e.g. before a union)."""
+    return df.withColumns({c: F.col(c).cast(t) for c, t in types.items() if c in df.columns})
+
+
 def pad_missing_columns(df: DataFrame, names: Sequence[str], type_name: str = "string") -> DataFrame:
     """Add the named columns as typed NULLs where absent."""
     return df.withColumns({c: F.lit(None).cast(type_name) for c in names if c not in df.columns})

@@ -67,7 +67,7 @@ def parse_keyed_quotes(files: DataFrame, body_col: str = "body") -> DataFrame:
 
 def scan_keyed_quotes(spark: SparkSession, path: str) -> DataFrame:
     """Read keyed-layout quote files from disk, one row per ticker key."""
-    files = (spark.read.option("wholetext", True).text(path)
+    files = (spark.read.text(path, wholetext=True)
              .select(F.col("_metadata.file_path").alias("file_path"),
                      F.col("value").alias("body")))
     return parse_keyed_quotes(files)
