@@ -100,7 +100,7 @@ def merge_news(spark: SparkSession, root: str, incoming: DataFrame, staging: str
             .join(ids, "news_id", "left_anti")
             .where(~rerun_idless))
     new_rows = kept.unionByName(winners).unionByName(fresh_idless)
-    _swap_partitions(spark, new_rows, root, staging)
+    sinks.replace_months(spark, root, new_rows.select(*NEWS_STORED_COLUMNS), months, staging)
 
 
 def start_news_table(spark: SparkSession, root: str, archive_rows: DataFrame) -> None:

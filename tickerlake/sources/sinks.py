@@ -184,3 +184,46 @@ def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def replace_partition_set(spark: SparkSession, root: str, rows: DataFrame,
+                          partition_cols: Sequence[str], touched: set[tuple],
+                          staging: str) -> None:
+    """Make the partitions whose values are in ``touched`` hold exactly ``rows``.
+
+    ``rows`` are staged first (cutting lineage from the table being rewritten).
+    Usually the touched partitions are swapped in with a dynamic overwrite;
+    when a touched partition that exists on disk is left with no rows, a
+    dynamic overwrite could not empty it, so the table is rewritten whole from
+    the staged copy and its untouched partitions.
+    """
+    cols = list(partition_cols)
+    staged = materialize(spark, rows, f"{staging}/rows")
+    if not is_committed(spark, root):
+        staged.write.mode("overwrite").partitionBy(*cols).parquet(root)
+        return
+    present = {tuple(r) for r in staged.select(*cols).distinct().collect()}
+    emptied = [values for values in set(touched) - present
+               if _path_exists(spark, "/".join([root.rstrip("/")] + [
+                   f"{col}={value}" for col, value in zip(cols, values)]))]
+    if not emptied:
+        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*cols).parquet(root))
+        return
+    table = (spark.read.schema(staged.schema).option("basePath", root).parquet(root)
+             .select(*rows.columns))
+    untouched = F.lit(True)
+    for values in touched:
+        match = F.lit(True)
+        for col, value in zip(cols, values):
+            match = match & (F.col(col) == value)
+        untouched = untouched & ~match
+    whole = materialize(spark, table.where(untouched).unionByName(staged), f"{staging}/whole")
+    (whole.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(*cols).parquet(root))
+
+
+def replace_months(spark: SparkSession, root: str, rows: DataFrame,
+                   touched: set[tuple[int, int]], staging: str) -> None:
+    """``replace_partition_set`` for a year/month table."""
+    replace_partition_set(spark, root, rows, ["year", "month"], touched, staging)

@@ -36,14 +36,9 @@ def _in_months(months):
     return cond
 
 
-def _replace(spark: SparkSession, rows: DataFrame, root: str, staging: str,
-             partition_cols: list[str]) -> None:
-    staged = sinks.materialize(spark, rows, staging)
-    if sinks.is_committed(spark, root):
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*partition_cols).parquet(root))
-    else:
-        staged.write.mode("overwrite").partitionBy(*partition_cols).parquet(root)
+def _replace_months(spark: SparkSession, rows: DataFrame, root: str, staging: str,
+                    months: set[tuple[int, int]]) -> None:
+    sinks.replace_months(spark, root, rows, months, staging)
 
 
 def hourly_counts(news: DataFrame) -> DataFrame:
@@ -91,17 +86,18 @@ class NewsDerived:
 
     def refresh(self, batch_id: int, months: set[tuple[int, int]]) -> None:
         news = self.news().where(_in_months(months))
-        _replace(self.spark, layers.news_analytics(news), self.activity,
-                 f"{self.root}/staging/activity-{batch_id}", ["year", "month"])
+        _replace_months(self.spark, layers.news_analytics(news), self.activity,
+                        f"{self.root}/staging/activity-{batch_id}", months)
         hourly = hourly_counts(news).withColumns(calendar_parts(utc_date(F.col("window_start"))))
-        _replace(self.spark, hourly.drop("day"), self.hourly,
-                 f"{self.root}/staging/hourly-{batch_id}", ["year", "month"])
+        _replace_months(self.spark, hourly.drop("day"), self.hourly,
+                        f"{self.root}/staging/hourly-{batch_id}", months)
         buckets = [r[0] for r in news.select(_bucket().alias("b")).distinct().collect()]
         if buckets:
             touched = self.news().where(_bucket().isin(buckets))
             bursts = news_bursts(touched).withColumn("bucket", _bucket())
-            _replace(self.spark, bursts, self.bursts, f"{self.root}/staging/bursts-{batch_id}",
-                     ["bucket"])
+            sinks.replace_partition_set(self.spark, self.bursts, bursts, ["bucket"],
+                                        {(b,) for b in buckets},
+                                        f"{self.root}/staging/bursts-{batch_id}")
 
     def read_activity(self) -> DataFrame:
         return sinks.read_partitioned(self.spark, self.activity, NEWS_ANALYTICS_COLUMNS)
@@ -133,8 +129,7 @@ class EventsDerived:
         else:
             news = self.spark.createDataFrame([], SILVER_NEWS)
         events = layers.market_events(stocks, news)
-        _replace(self.spark, events, self.root, f"{self.root}_staging/{batch_id}",
-                 ["year", "month"])
+        _replace_months(self.spark, events, self.root, f"{self.root}_staging/{batch_id}", months)
 
     def read(self) -> DataFrame:
         return sinks.read_partitioned(self.spark, self.root, MARKET_EVENTS_COLUMNS)

@@ -59,12 +59,9 @@ def _in_months(months):
 
 
 def _replace_months(spark: SparkSession, tables: StreamTables, rows: DataFrame, batch_id: int,
-                    columns: list[str]) -> None:
-    staged = sinks.materialize(spark, rows.select(*columns), f"{tables.staging}/batch={batch_id}")
-    if sinks.is_committed(spark, tables.table):
-        sinks.replace_partitions(staged, tables.table)
-    else:
-        sinks.write_partitioned(staged, tables.table)
+                    columns: list[str], months) -> None:
+    sinks.replace_months(spark, tables.table, rows.select(*columns), set(months),
+                         f"{tables.staging}/batch={batch_id}")
 
 
 def _record_batch(spark: SparkSession, tables: StreamTables, batch: DataFrame, valid: DataFrame,
@@ -104,7 +101,7 @@ def apply_quote_batch(spark: SparkSession, tables: StreamTables, batch: DataFram
         rows = kept.unionByName(winners.select(*SILVER_STOCKS_COLUMNS))
     else:
         rows = winners
-    _replace_months(spark, tables, rows, batch_id, SILVER_STOCKS_COLUMNS)
+    _replace_months(spark, tables, rows, batch_id, SILVER_STOCKS_COLUMNS, months)
     return set(months)
 
 
@@ -147,7 +144,7 @@ def apply_news_batch(spark: SparkSession, tables: StreamTables, batch: DataFrame
         months = set(_months(of_dates.unionByName(winners)))
         rows = winners.unionByName(idless)
     if months:
-        _replace_months(spark, tables, rows, batch_id, NEWS_STORE_COLUMNS)
+        _replace_months(spark, tables, rows, batch_id, NEWS_STORE_COLUMNS, months)
     return months
 
 
