@@ -101,3 +101,17 @@ def test_partitioned_read_recovers_year_and_month(spark):
     root = _gold_folder(spark, [("A", 2026, 3)], "ticker string, year int, month int")
     row = scan_partitioned(spark, root).first()
     assert (row.year, row.month) == (2026, 3)
+
+
+def test_replacing_months_empties_a_month_left_without_rows(spark):
+    from tickerlake.sources.sinks import replace_months
+    root = work_folder(spark, "months")
+    rows = spark.createDataFrame([(1, 2026, 1), (2, 2026, 2), (3, 2026, 3)],
+                                 "v long, year int, month int")
+    replace_months(spark, root, rows, {(2026, 1), (2026, 2), (2026, 3)}, work_folder(spark, "s"))
+    moved = spark.createDataFrame([(20, 2026, 3)], "v long, year int, month int")
+    replace_months(spark, root, moved, {(2026, 2), (2026, 3)}, work_folder(spark, "s"))
+    back = scan_partitioned(spark, root).select("v", "year", "month")
+    assert sorted(tuple(r) for r in back.collect()) == [(1, 2026, 1), (20, 2026, 3)]
+    replace_months(spark, root, moved, {(2026, 3), (2026, 4)}, work_folder(spark, "s"))
+    assert scan_partitioned(spark, root).count() == 2
