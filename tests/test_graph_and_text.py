@@ -22,7 +22,7 @@ def _rows(spark):
 
 
 def test_components_match_union_find(spark):
-    out = {r.ticker: (r.component, r.size) for r in graph.connected_components(
+    out = {r.ticker: (r.component, r.size) for r in graph.linked_components(
         spark, graph.memberships(_rows(spark)), work_folder(spark, "cc")).collect()}
     parent = {}
 

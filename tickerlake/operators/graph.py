@@ -6,8 +6,8 @@ are never materialised: a story about k tickers would emit k*(k-1) pairs.
 Both algorithms run on the bipartite (article, ticker) graph instead, whose
 size is the number of (article, ticker) memberships.
 
-Components propagate the least ticker label through articles until no label
-changes. The rank iterates
+Components link each ticker to the least ticker of each of its articles. The
+rank iterates
 
     rank'(v) = (1 - d) / N + d * sum_u rank(u) * w(u, v) / W(u)
 
@@ -20,9 +20,12 @@ between iterations, cutting lineage.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerlake.operators.components import connected_components
 from tickerlake.operators.landing import broadcast_if_small
 from tickerlake.sources import sinks
 
@@ -34,34 +37,24 @@ def memberships(rows: DataFrame) -> DataFrame:
     return pairs.join(sizes, "news_id")
 
 
-def connected_components(spark: SparkSession, links: DataFrame, work: str,
-                         max_rounds: int = 100) -> DataFrame:
-    """(ticker, component, size): component is the least ticker reachable."""
+def linked_components(spark: SparkSession, links: DataFrame, work: str) -> DataFrame:
+    """(ticker, component, size): component is the least ticker reachable.
+
+    Each article links its tickers to the least of them, one edge per
+    membership, which connects the same tickers as all pairs would.
+    """
     links = sinks.materialize(spark, links.select("news_id", "ticker"), f"{work}/links")
-    labels = sinks.materialize(
-        spark, links.select("ticker").distinct().withColumn("label", F.col("ticker")),
-        f"{work}/labels-0")
-    for round_no in range(1, max_rounds + 1):
-        per_story = (links.join(labels, "ticker")
-                     .groupBy("news_id").agg(F.min("label").alias("label")))
-        fresh = (links.join(per_story, "news_id")
-                 .groupBy("ticker").agg(F.min("label").alias("label")))
-        fresh = sinks.materialize(spark, fresh, f"{work}/labels-{round_no}")
-        changed = (fresh.join(labels.withColumnRenamed("label", "old"), "ticker")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = fresh
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("components did not converge")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return (labels.join(sizes, "label")
-            .select("ticker", F.col("label").alias("component"), "size"))
+    least = links.groupBy("news_id").agg(F.min("ticker").alias("b"))
+    edges = links.join(least, "news_id").select(F.col("ticker").alias("a"), "b").distinct()
+    labels = sinks.materialize(spark, connected_components(spark, edges, work),
+                               f"{work}/labels")
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return (labels.join(sizes, "component")
+            .select(F.col("node").alias("ticker"), "component", "size"))
 
 
 def random_walk_rank(spark: SparkSession, links: DataFrame, work: str, damping: float = 0.85,
-                     tolerance: float = 1e-9, max_rounds: int = 1000,
-                     check_every: int = 4) -> DataFrame:
+                     tolerance: float = 1e-9, check_every: int = 4) -> DataFrame:
     """(ticker, rank) on the weighted co-mention graph; ranks sum to 1.
 
     Iterates until the largest change of a rank between checks is below
@@ -74,11 +67,13 @@ def random_walk_rank(spark: SparkSession, links: DataFrame, work: str, damping:
                   F.count(F.lit(1)).cast("double").alias("deg")))
     nodes = sinks.materialize(spark, nodes, f"{work}/nodes")
     n = nodes.count()
+    if n == 0:
+        return nodes.select("ticker", F.col("w").alias("rank"))
     small = broadcast_if_small(nodes) is not nodes
     rank = sinks.materialize(spark, nodes.select("ticker", F.lit(1.0 / n).alias("rank"), "w",
                                                  "deg"), f"{work}/rank-0")
     previous = rank
-    for round_no in range(1, max_rounds + 1):
+    for round_no in itertools.count(1):
         share = rank.select("ticker", (F.col("rank") / F.col("w")).alias("s"))
         share = F.broadcast(share) if small else share
         per_story = (links.join(share, "ticker")

@@ -12,7 +12,7 @@ from tickerlake.session import work_folder
 def comention_components(spark: SparkSession, folder: str) -> DataFrame:
     """Tickers grouped into clusters linked by shared stories."""
     links = graph.memberships(_valid_live_news(spark, folder))
-    return graph.connected_components(spark, links, work_folder(spark, "comention_components"))
+    return graph.linked_components(spark, links, work_folder(spark, "comention_components"))
 
 
 def comention_rank(spark: SparkSession, folder: str) -> DataFrame:

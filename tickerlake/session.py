@@ -37,19 +37,16 @@ def build_session(master: str | None = None, app_name: str = "tickerlake",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
 
-    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint
-    directory). Only when neither is set does the library set its own, under
-    the session's warehouse folder - the one location every session already
-    names - so that local runs work without extra settings.
+    Taken from ``spark.checkpoint.dir`` or the context's checkpoint directory.
+    Raises when neither is set: only the caller knows a folder that the driver
+    and all executors share.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-        root = f"{warehouse}/_checkpoints"
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
