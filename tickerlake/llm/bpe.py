@@ -13,14 +13,18 @@ gives the same tokens as merging one place at a time.
 from __future__ import annotations
 
 import json
+import sys
+import unicodedata
 from dataclasses import dataclass
 
 import numpy as np
 import regex
+from tokenizers import Tokenizer
 
 # English contractions, then runs of letters, digits or other signs with the
 # space before them, then white space without the space that a word takes.
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+UNASSIGNED = "\u0378"  # a code point that no Unicode version has given a meaning
 NO_PAIR = np.iinfo(np.int64).max
 
 
@@ -31,6 +35,18 @@ def byte_characters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+def newer_letters(path: str) -> str:
+    """Letters and digits of ``regex`` that the vocabulary's own library doesn't know yet.
+
+    The two follow different Unicode versions. The library takes such characters
+    for other signs, which decides where a text is cut.
+    """
+    cut = Tokenizer.from_file(path).pre_tokenizer.pre_tokenize_str
+    points = "".join(map(chr, (*range(0xD800), *range(0xE000, sys.maxunicode + 1))))
+    return "".join(c for c in regex.findall(r"[\p{L}\p{N}]", points)
+                   if unicodedata.category(c) == "Cn" and len(cut(f".{c}")) == 1)
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     tokens: list[bytes]  # the bytes of each id
@@ -39,6 +55,7 @@ class Vocabulary:
     ranks: np.ndarray  # of the pairs
     merged: np.ndarray  # the id that a merge makes, by rank
     added: dict[str, int]  # tokens matched in the text before it is split
+    newer: str  # characters that are split as signs, see newer_letters
 
     @classmethod
     def read(cls, path: str) -> Vocabulary:
@@ -56,7 +73,8 @@ class Vocabulary:
         keys = np.array([ids[a] << 32 | ids[b] for a, b in merges], np.int64)
         order = np.argsort(keys)
         return cls(tokens, np.array([ids[c] for c, _ in sorted(of.items(), key=lambda x: x[1])]),
-                   keys[order], order, np.array([ids[a + b] for a, b in merges]), added)
+                   keys[order], order, np.array([ids[a + b] for a, b in merges]), added,
+                   newer_letters(path))
 
     def merge(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all pieces end to end, and how many each piece has."""
@@ -105,14 +123,31 @@ class Splitter:
 
     def __init__(self, vocabulary: Vocabulary):
         self.findall = regex.compile(SPLIT).findall
+        self.newer = str.maketrans(dict.fromkeys(vocabulary.newer, UNASSIGNED))
         self.added = vocabulary.added
         words = sorted(self.added, key=len, reverse=True)
         self.cut = regex.compile(f"({'|'.join(map(regex.escape, words))})").split if words else None
 
     def split(self, text: str) -> list[str]:
         if not self.cut or not any(word in text for word in self.added):
-            return self.findall(text)
+            return self._plain(text)
         pieces: list[str] = []
         for n, part in enumerate(self.cut(text)):
-            pieces += [part] if n % 2 else self.findall(part)
+            pieces += [part] if n % 2 else self._plain(part)
         return pieces
+
+    def _plain(self, text: str) -> list[str]:
+        if not self._has_newer(text):
+            return self.findall(text)
+        pieces, start = [], 0
+        for piece in self.findall(text.translate(self.newer)):
+            pieces.append(text[start:start + len(piece)])
+            start += len(piece)
+        return pieces
+
+    def _has_newer(self, text: str) -> bool:
+        try:
+            text.encode("latin-1")  # far faster than a look at every character
+        except UnicodeEncodeError:
+            return not self.newer.keys().isdisjoint(map(ord, text))
+        return False
