@@ -13,6 +13,7 @@ gives the same tokens as merging one place at a time.
 from __future__ import annotations
 
 import json
+import re
 import sys
 import unicodedata
 from dataclasses import dataclass
@@ -25,7 +26,8 @@ from tokenizers import Tokenizer
 # space before them, then white space without the space that a word takes.
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 UNASSIGNED = "\u0378"  # a code point that no Unicode version has given a meaning
-NO_PAIR = np.iinfo(np.int64).max
+INNER_SPACE = re.compile(r" (?=\s)(?<=\s )").search
+NO_PAIR = np.iinfo(np.int32).max
 
 
 def byte_characters() -> dict[str, int]:
@@ -80,18 +82,19 @@ class Vocabulary:
         """The ids of all pieces end to end, and how many each piece has."""
         sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
         symbols = self.byte_ids[np.frombuffer(b"".join(pieces), np.uint8)]
-        owner = np.repeat(np.arange(len(pieces)), sizes)
+        owner = np.repeat(np.arange(len(pieces), dtype=np.int32), sizes)
+        rank = np.full(len(symbols), NO_PAIR, np.int32)
+        self._rank(rank, symbols, owner, np.arange(len(symbols) - 1))
         done_symbols, done_owners = [], []
         while len(symbols):
-            rank = self._ranks(symbols, owner)
             starts = np.flatnonzero(np.diff(owner, prepend=-1))
             least = np.repeat(np.minimum.reduceat(rank, starts),
                               np.diff(starts, append=len(symbols)))
-            final = least == NO_PAIR
-            if final.any():
-                done_symbols.append(symbols[final])
-                done_owners.append(owner[final])
-                symbols, owner, rank, least = (x[~final] for x in (symbols, owner, rank, least))
+            open_ = least != NO_PAIR
+            if not open_.all():
+                done_symbols.append(symbols[~open_])
+                done_owners.append(owner[~open_])
+                symbols, owner, rank, least = (x[open_] for x in (symbols, owner, rank, least))
             at = np.flatnonzero(rank == least)
             # In a run such as "aaaa" the pairs overlap: every other one merges.
             first = np.diff(at, prepend=-2) != 1
@@ -99,7 +102,11 @@ class Vocabulary:
             symbols[at] = self.merged[rank[at]]
             keep = np.ones(len(symbols), bool)
             keep[at + 1] = False
-            symbols, owner = symbols[keep], owner[keep]
+            symbols, owner, rank = symbols[keep], owner[keep], rank[keep]
+            # Only pairs with a new symbol have another rank now.
+            at -= np.arange(len(at))
+            self._rank(rank, symbols, owner, at)
+            self._rank(rank, symbols, owner, at[at > 0] - 1)
         if not done_symbols:
             return symbols.astype(np.int32), np.zeros(len(pieces), np.int64)
         owners = np.concatenate(done_owners)
@@ -107,19 +114,26 @@ class Vocabulary:
         return (np.concatenate(done_symbols)[order].astype(np.int32),
                 np.bincount(owners, minlength=len(pieces)))
 
-    def _ranks(self, symbols: np.ndarray, owner: np.ndarray) -> np.ndarray:
-        """The rank of the pair that starts at each symbol; NO_PAIR where none does."""
-        rank = np.full(len(symbols), NO_PAIR)
-        left = np.flatnonzero(owner[:-1] == owner[1:])
-        keys = symbols[left] << 32 | symbols[left + 1]
-        at = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
-        known = self.pairs[at] == keys
-        rank[left[known]] = self.ranks[at[known]]
-        return rank
+    def _rank(self, rank: np.ndarray, symbols: np.ndarray, owner: np.ndarray,
+              at: np.ndarray) -> None:
+        """Set the rank of the pairs that start at ``at``; NO_PAIR where there is none."""
+        rank[at] = NO_PAIR
+        at = at[at < len(symbols) - 1]
+        at = at[owner[at] == owner[at + 1]]
+        keys = symbols[at] << 32 | symbols[at + 1]
+        place = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
+        known = self.pairs[place] == keys
+        rank[at[known]] = self.ranks[place[known]]
 
 
 class Splitter:
-    """Cuts texts into pre-tokens; added tokens come out whole."""
+    """Cuts texts into pre-tokens; added tokens come out whole.
+
+    Most texts need no pattern match per word. A cut before a space never falls
+    inside a pre-token, unless white space surrounds that space, and what follows
+    a cut is split alike whatever stands before it. So ``chunks`` cuts at spaces,
+    and only chunks that are new to the caller need ``split``.
+    """
 
     def __init__(self, vocabulary: Vocabulary):
         self.findall = regex.compile(SPLIT).findall
@@ -128,7 +142,14 @@ class Splitter:
         words = sorted(self.added, key=len, reverse=True)
         self.cut = regex.compile(f"({'|'.join(map(regex.escape, words))})").split if words else None
 
+    def chunks(self, text: str) -> list[str]:
+        """Parts of a text that can be split one by one, with the same result."""
+        if "\0" in text or INNER_SPACE(text) or any(word in text for word in self.added):
+            return self.split(text)
+        return text.replace(" ", "\0 ").split("\0")
+
     def split(self, text: str) -> list[str]:
+        """The pre-tokens of a text."""
         if not self.cut or not any(word in text for word in self.added):
             return self._plain(text)
         pieces: list[str] = []

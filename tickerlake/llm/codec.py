@@ -1,12 +1,13 @@
 """Byte-pair encoding of whole texts, and decoding back.
 
-One pass counts every pre-token of the corpus. The LEXICON_WORDS most frequent
-are merged once and compiled into a transducer (see ``lexicon``), a file that
-Spark hands to every executor and that its workers map into memory. Encoding
-looks each pre-token up there; whatever the lexicon lacks is merged exactly (see
-``bpe``), so its size decides only the speed.
-
-Workers remember what they have met in a cache of at most KNOWN_PIECES entries,
+One pass counts every pre-token of the corpus. Those that make up at least
+LEXICON_SHARE of it, at most 1 / LEXICON_SHARE in number, are merged once and
+compiled into a transducer (see ``lexicon``), a file that Spark hands to every
+executor and that its workers map into memory. Encoding looks each pre-token up
+there; whatever the lexicon lacks is merged exactly (see ``bpe``), so its size
+decides only the speed.
+
+Workers remember what they have met in a cache of at most KNOWN_CHUNKS entries,
 emptied when full.
 
 Defined results: a NULL text is encoded as empty, into no ids, and decodes to an
@@ -32,34 +33,43 @@ from tickerlake.llm.bpe import Splitter, Vocabulary
 from tickerlake.llm.lexicon import Lexicon, compile_words
 from tickerlake.llm.tables import read_table, slices
 from tickerlake.session import work_folder
+from tickerlake.sources import sinks
 
-LEXICON_WORDS = 100_000
-KNOWN_PIECES = 500_000
+LEXICON_SHARE = 1e-6
+KNOWN_CHUNKS = 500_000
 
 
-def frequent_pieces(docs: DataFrame, splitter: Splitter, most: int,
+def frequent_pieces(docs: DataFrame, splitter: Splitter, share: float = LEXICON_SHARE,
                     text_column: str = "text") -> list[str]:
-    """The ``most`` pre-tokens that occur most often in all of ``docs``."""
+    """Pre-tokens that make up at least ``share`` of all of ``docs``.
+
+    There are at most 1 / ``share`` of them.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[str] = Counter()
 
         def flushed() -> pa.RecordBatch:
-            rows = pa.record_batch([pa.array(counts.keys(), pa.string()),
-                                    pa.array(counts.values(), pa.int64())], names=["piece", "n"])
+            pieces: Counter[str] = Counter()
+            for chunk, n in counts.items():
+                for piece in splitter.split(chunk):
+                    pieces[piece] += n
             counts.clear()
-            return rows
+            return pa.record_batch([pa.array(pieces.keys(), pa.string()),
+                                    pa.array(pieces.values(), pa.int64())], names=["piece", "n"])
 
         for batch in slices(batches, text_column):
             for text in batch[text_column]:
-                counts.update(splitter.split(text.as_py() or ""))
-            if len(counts) > KNOWN_PIECES:
+                counts.update(splitter.chunks(text.as_py() or ""))
+            if len(counts) > KNOWN_CHUNKS:
                 yield flushed()
         yield flushed()
 
-    rows = (docs.select(text_column).mapInArrow(run, "piece string, n long")
-            .groupBy("piece").agg(F.sum("n").alias("n"))
-            .orderBy(F.desc("n"), "piece").limit(most).select("piece").toPandas())
-    return rows["piece"].tolist()
+    work = work_folder(docs.sparkSession, "pieces")
+    counts = sinks.materialize(
+        docs.sparkSession, docs.select(text_column).mapInArrow(run, "piece string, n long")
+        .groupBy("piece").agg(F.sum("n").alias("n")), work)
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    return counts.where(F.col("n") >= share * total).select("piece").toPandas()["piece"].tolist()
 
 
 def share_lexicon(spark: SparkSession, words: list[str], vocabulary: Vocabulary) -> str:
@@ -85,33 +95,40 @@ def _mapped(name: str) -> Lexicon:
     return Lexicon(np.load(SparkFiles.get(name), mmap_mode="r"))
 
 
+def _piece_ids(pieces: list[str], lexicon: Lexicon, vocabulary: Vocabulary) -> dict[str, bytes]:
+    """The ids of each pre-token as int32 bytes, from the lexicon or else merged."""
+    spelled = [p.encode() for p in pieces]
+    numbers = lexicon.find(spelled).tolist()
+    found = {p: lexicon.ids(n) for p, n in zip(pieces, numbers) if n >= 0}
+    unseen = [i for i, n in enumerate(numbers) if n < 0]
+    ids, sizes = vocabulary.merge([spelled[i] for i in unseen])
+    ends, merged = (4 * np.cumsum(sizes)).tolist(), ids.tobytes()
+    return found | {pieces[i]: merged[a:b] for i, a, b in zip(unseen, [0, *ends], ends)}
+
+
 def encode(spark: SparkSession, docs: DataFrame, vocabulary: Vocabulary,
-           text_column: str = "text", lexicon_words: int = LEXICON_WORDS) -> DataFrame:
+           text_column: str = "text", lexicon_share: float = LEXICON_SHARE) -> DataFrame:
     """``docs`` with ``ids``, the token ids of the text; a column of this name is replaced."""
     kept = docs.drop("ids")
     sent = spark.sparkContext.broadcast(vocabulary)
-    name = share_lexicon(spark, frequent_pieces(docs, Splitter(vocabulary), lexicon_words,
+    name = share_lexicon(spark, frequent_pieces(docs, Splitter(vocabulary), lexicon_share,
                                                 text_column), vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, lexicon = sent.value, _mapped(name)
         splitter = Splitter(vocabulary)
         added = {w: np.int32(i).tobytes() for w, i in vocabulary.added.items()}
-        known = dict(added)
+        known: dict[str, bytes] = {}
         for batch in slices(batches, text_column):
-            split = [splitter.split(t.as_py() or "") for t in batch[text_column]]
-            if len(known) > KNOWN_PIECES:
-                known = dict(added)
-            fresh = list(set().union(*split).difference(known))
-            spelled = [p.encode() for p in fresh]
-            numbers = lexicon.find(spelled).tolist()
-            known.update((p, lexicon.ids(n).astype(np.int32).tobytes())
-                         for p, n in zip(fresh, numbers) if n >= 0)
-            unseen = [i for i, n in enumerate(numbers) if n < 0]
-            ids, sizes = vocabulary.merge([spelled[i] for i in unseen])
-            ends, ids = (4 * np.cumsum(sizes)).tolist(), ids.tobytes()
-            known.update((fresh[i], ids[a:b]) for i, a, b in zip(unseen, [0, *ends], ends))
-            rows = [b"".join(map(known.__getitem__, p)) for p in split]
+            chunks = [splitter.chunks(t.as_py() or "") for t in batch[text_column]]
+            if len(known) > KNOWN_CHUNKS:
+                known.clear()
+            fresh = list(set().union(*chunks).difference(known))
+            split = [splitter.split(c) for c in fresh]
+            ids = added | _piece_ids(list(set().union(*split).difference(added)), lexicon,
+                                     vocabulary)
+            known.update(zip(fresh, (b"".join(map(ids.__getitem__, p)) for p in split)))
+            rows = [b"".join(map(known.__getitem__, c)) for c in chunks]
             offsets = np.cumsum([0, *(len(r) // 4 for r in rows)], dtype=np.int32)
             values = pa.array(np.frombuffer(b"".join(rows), np.int32))
             yield pa.record_batch(

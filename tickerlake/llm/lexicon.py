@@ -66,7 +66,8 @@ class Lexicon:
         parts = np.cumsum([4, states, edges, edges, edges, words + 1])
         self.final, self.keys, self.targets, self.skipped, self.ends = (
             array[a:b] for a, b in pairwise(parts))
-        self.tape = array[parts[-1]:]
+        self.ends = self.ends.tolist()
+        self.tape = array[parts[-1]:].astype(np.int32).tobytes()
 
     def find(self, words: list[bytes]) -> np.ndarray:
         """The number of each word, or -1; all words take a step at a time."""
@@ -90,5 +91,6 @@ class Lexicon:
             at, state, number = at[~ended], state[~ended], number[~ended]
         return found
 
-    def ids(self, number: int) -> np.ndarray:
-        return self.tape[self.ends[number]:self.ends[number + 1]]
+    def ids(self, number: int) -> bytes:
+        """The ids of a word by its number, as int32 bytes."""
+        return self.tape[4 * self.ends[number]:4 * self.ends[number + 1]]

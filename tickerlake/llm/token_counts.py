@@ -1,8 +1,8 @@
 """How many tokens a text has, without keeping the tokens.
 
 Pre-tokens that a task has not met yet are merged together, as ragged numpy
-arrays (see ``bpe``), and only the number of symbols left is kept. The lengths
-already known are a cache of at most KNOWN_PIECES entries per task, emptied when
+arrays (see ``bpe``), and only the number of symbols left is kept. The counts
+already known are a cache of at most KNOWN_CHUNKS entries per task, emptied when
 full, which bounds memory and never changes a count.
 
 Defined results: a NULL text counts as empty and has 0 tokens; repeated rows
@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from tickerlake.llm.bpe import Splitter, Vocabulary
 from tickerlake.llm.tables import read_table, slices
 
-KNOWN_PIECES = 500_000
+KNOWN_CHUNKS = 500_000
 CONTEXT_TOKENS = 512
 
 
@@ -37,16 +37,20 @@ def count_tokens(spark: SparkSession, docs: DataFrame, vocabulary: Vocabulary,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = sent.value
         splitter = Splitter(vocabulary)
-        known = dict.fromkeys(vocabulary.added, 1)
+        known: dict[str, int] = {}
         for batch in slices(batches, text_column):
-            split = [splitter.split(t.as_py() or "") for t in batch[text_column]]
-            if len(known) > KNOWN_PIECES:
-                known = dict.fromkeys(vocabulary.added, 1)
-            fresh = list(set().union(*split).difference(known))
-            known.update(zip(fresh, vocabulary.merge([p.encode() for p in fresh])[1].tolist()))
-            counts = np.fromiter((sum(map(known.__getitem__, p)) for p in split), np.int64)
-            sizes = pc.binary_length(batch[text_column]).fill_null(0).cast(pa.int64())
-            yield pa.record_batch([*batch.columns, sizes, pa.array(counts)],
+            chunks = [splitter.chunks(t.as_py() or "") for t in batch[text_column]]
+            if len(known) > KNOWN_CHUNKS:
+                known.clear()
+            fresh = list(set().union(*chunks).difference(known))
+            split = [splitter.split(c) for c in fresh]
+            pieces = list(set().union(*split).difference(vocabulary.added))
+            sizes = dict.fromkeys(vocabulary.added, 1)
+            sizes.update(zip(pieces, vocabulary.merge([p.encode() for p in pieces])[1].tolist()))
+            known.update(zip(fresh, (sum(map(sizes.__getitem__, p)) for p in split)))
+            counts = np.fromiter((sum(map(known.__getitem__, p)) for p in chunks), np.int64)
+            n_bytes = pc.binary_length(batch[text_column]).fill_null(0).cast(pa.int64())
+            yield pa.record_batch([*batch.columns, n_bytes, pa.array(counts)],
                                   names=[*batch.schema.names, "n_bytes", "n_tokens"])
 
     added = StructType.fromDDL("n_bytes long, n_tokens long")
