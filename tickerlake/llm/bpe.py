@@ -27,6 +27,7 @@ from tokenizers import Tokenizer
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 UNASSIGNED = "\u0378"  # a code point that no Unicode version has given a meaning
 INNER_SPACE = re.compile(r" (?=\s)(?<=\s )").search
+BLOCK_PIECES = 4_000
 NO_PAIR = np.iinfo(np.int32).max
 
 
@@ -80,6 +81,12 @@ class Vocabulary:
 
     def merge(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all pieces end to end, and how many each piece has."""
+        parts = [self._merge(pieces[i:i + BLOCK_PIECES])  # arrays that fit a processor's cache
+                 for i in range(0, max(1, len(pieces)), BLOCK_PIECES)]
+        ids, sizes = zip(*parts)
+        return np.concatenate(ids), np.concatenate(sizes)
+
+    def _merge(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
         symbols = self.byte_ids[np.frombuffer(b"".join(pieces), np.uint8)]
         owner = np.repeat(np.arange(len(pieces), dtype=np.int32), sizes)
@@ -148,6 +155,29 @@ class Splitter:
             return self.split(text)
         return text.replace(" ", "\0 ").split("\0")
 
+    def split_all(self, chunks: list[str]) -> tuple[list[str], np.ndarray]:
+        """The pre-tokens of all ``chunks`` end to end, and how many each chunk has.
+
+        Chunks that start with a word's space can be split as one long text.
+        """
+        plain = [c for c in chunks if c[:1] == " " and c[1:2].strip() and c not in self.added]
+        pieces = self.split("".join(plain))
+        piece_ends = np.cumsum(np.fromiter(map(len, pieces), np.int64, len(pieces)))
+        ends = np.cumsum(np.fromiter(map(len, plain), np.int64, len(plain)))
+        counts = np.diff(np.searchsorted(piece_ends, ends, "right"), prepend=0)
+        if len(plain) == len(chunks):
+            return pieces, counts
+        whole, sizes, of, at = [], [], dict(zip(plain, counts.tolist())), 0
+        for chunk in chunks:
+            n = of.get(chunk)
+            if n is None:
+                own = self.split(chunk)
+            else:
+                own, at = pieces[at:at + n], at + n
+            whole += own
+            sizes.append(len(own))
+        return whole, np.array(sizes, np.int64)
+
     def split(self, text: str) -> list[str]:
         """The pre-tokens of a text."""
         if not self.cut or not any(word in text for word in self.added):

@@ -1,9 +1,9 @@
 """Byte-pair encoding of whole texts, and decoding back.
 
-One pass counts every pre-token of the corpus. Those that make up at least
+One pass counts every word of the corpus, with its space and signs. Those that make up at least
 LEXICON_SHARE of it, at most 1 / LEXICON_SHARE in number, are merged once and
 compiled into a transducer (see ``lexicon``), a file that Spark hands to every
-executor and that its workers map into memory. Encoding looks each pre-token up
+executor and that its workers map into memory. Encoding looks each word up
 there; whatever the lexicon lacks is merged exactly (see ``bpe``), so its size
 decides only the speed.
 
@@ -39,9 +39,9 @@ LEXICON_SHARE = 1e-6
 KNOWN_CHUNKS = 500_000
 
 
-def frequent_pieces(docs: DataFrame, splitter: Splitter, share: float = LEXICON_SHARE,
+def frequent_words(docs: DataFrame, splitter: Splitter, share: float = LEXICON_SHARE,
                     text_column: str = "text") -> list[str]:
-    """Pre-tokens that make up at least ``share`` of all of ``docs``.
+    """Words, with their space and signs, that make up at least ``share`` of ``docs``.
 
     There are at most 1 / ``share`` of them.
     """
@@ -49,13 +49,10 @@ def frequent_pieces(docs: DataFrame, splitter: Splitter, share: float = LEXICON_
         counts: Counter[str] = Counter()
 
         def flushed() -> pa.RecordBatch:
-            pieces: Counter[str] = Counter()
-            for chunk, n in counts.items():
-                for piece in splitter.split(chunk):
-                    pieces[piece] += n
+            rows = pa.record_batch([pa.array(counts.keys(), pa.string()),
+                                    pa.array(counts.values(), pa.int64())], names=["word", "n"])
             counts.clear()
-            return pa.record_batch([pa.array(pieces.keys(), pa.string()),
-                                    pa.array(pieces.values(), pa.int64())], names=["piece", "n"])
+            return rows
 
         for batch in slices(batches, text_column):
             for text in batch[text_column]:
@@ -64,20 +61,20 @@ def frequent_pieces(docs: DataFrame, splitter: Splitter, share: float = LEXICON_
                 yield flushed()
         yield flushed()
 
-    work = work_folder(docs.sparkSession, "pieces")
+    work = work_folder(docs.sparkSession, "words")
     counts = sinks.materialize(
-        docs.sparkSession, docs.select(text_column).mapInArrow(run, "piece string, n long")
-        .groupBy("piece").agg(F.sum("n").alias("n")), work)
+        docs.sparkSession, docs.select(text_column).mapInArrow(run, "word string, n long")
+        .groupBy("word").agg(F.sum("n").alias("n")), work)
     total = counts.agg(F.sum("n")).first()[0] or 0
-    return counts.where(F.col("n") >= share * total).select("piece").toPandas()["piece"].tolist()
+    return counts.where(F.col("n") >= share * total).select("word").toPandas()["word"].tolist()
 
 
 def share_lexicon(spark: SparkSession, words: list[str], vocabulary: Vocabulary) -> str:
     """Compile ``words`` and hand the file to all executors; returns its name."""
-    spelled = [w.encode() for w in words if w not in vocabulary.added]
-    ids, sizes = vocabulary.merge(spelled)
-    ends = np.cumsum(sizes)
-    compiled = compile_words({w: ids[b - n:b].tolist() for w, b, n in zip(spelled, ends, sizes)})
+    words = [w for w in words if w and w not in vocabulary.added]
+    ids = _merged(words, Splitter(vocabulary), vocabulary)
+    compiled = compile_words({w.encode(): np.frombuffer(i, np.int32).tolist()
+                              for w, i in zip(words, ids)})
     content = io.BytesIO()
     np.save(content, compiled)
     path = f"{work_folder(spark, 'lexicon')}.npy"
@@ -95,15 +92,18 @@ def _mapped(name: str) -> Lexicon:
     return Lexicon(np.load(SparkFiles.get(name), mmap_mode="r"))
 
 
-def _piece_ids(pieces: list[str], lexicon: Lexicon, vocabulary: Vocabulary) -> dict[str, bytes]:
-    """The ids of each pre-token as int32 bytes, from the lexicon or else merged."""
-    spelled = [p.encode() for p in pieces]
-    numbers = lexicon.find(spelled).tolist()
-    found = {p: lexicon.ids(n) for p, n in zip(pieces, numbers) if n >= 0}
-    unseen = [i for i, n in enumerate(numbers) if n < 0]
-    ids, sizes = vocabulary.merge([spelled[i] for i in unseen])
-    ends, merged = (4 * np.cumsum(sizes)).tolist(), ids.tobytes()
-    return found | {pieces[i]: merged[a:b] for i, a, b in zip(unseen, [0, *ends], ends)}
+def _merged(words: list[str], splitter: Splitter, vocabulary: Vocabulary) -> list[bytes]:
+    """The ids of each word as int32 bytes, split and merged exactly."""
+    pieces, sizes = splitter.split_all(words)
+    distinct = list(set(pieces).difference(vocabulary.added))
+    ids, lengths = vocabulary.merge([p.encode() for p in distinct])
+    ends, merged = (4 * np.cumsum(lengths)).tolist(), ids.tobytes()
+    of = {w: np.int32(i).tobytes() for w, i in vocabulary.added.items()}
+    of.update((p, merged[a:b]) for p, a, b in zip(distinct, [0, *ends], ends))
+    spelled = list(map(of.__getitem__, pieces))
+    ends = np.cumsum(sizes).tolist()
+    return [spelled[a] if b - a == 1 else b"".join(spelled[a:b])
+            for a, b in zip([0, *ends], ends)]
 
 
 def encode(spark: SparkSession, docs: DataFrame, vocabulary: Vocabulary,
@@ -111,23 +111,22 @@ def encode(spark: SparkSession, docs: DataFrame, vocabulary: Vocabulary,
     """``docs`` with ``ids``, the token ids of the text; a column of this name is replaced."""
     kept = docs.drop("ids")
     sent = spark.sparkContext.broadcast(vocabulary)
-    name = share_lexicon(spark, frequent_pieces(docs, Splitter(vocabulary), lexicon_share,
+    name = share_lexicon(spark, frequent_words(docs, Splitter(vocabulary), lexicon_share,
                                                 text_column), vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, lexicon = sent.value, _mapped(name)
         splitter = Splitter(vocabulary)
-        added = {w: np.int32(i).tobytes() for w, i in vocabulary.added.items()}
         known: dict[str, bytes] = {}
         for batch in slices(batches, text_column):
             chunks = [splitter.chunks(t.as_py() or "") for t in batch[text_column]]
             if len(known) > KNOWN_CHUNKS:
                 known.clear()
             fresh = list(set().union(*chunks).difference(known))
-            split = [splitter.split(c) for c in fresh]
-            ids = added | _piece_ids(list(set().union(*split).difference(added)), lexicon,
-                                     vocabulary)
-            known.update(zip(fresh, (b"".join(map(ids.__getitem__, p)) for p in split)))
+            numbers = lexicon.find([w.encode() for w in fresh]).tolist()
+            known.update((w, lexicon.ids(n)) for w, n in zip(fresh, numbers) if n >= 0)
+            unseen = [w for w, n in zip(fresh, numbers) if n < 0]
+            known.update(zip(unseen, _merged(unseen, splitter, vocabulary)))
             rows = [b"".join(map(known.__getitem__, c)) for c in chunks]
             offsets = np.cumsum([0, *(len(r) // 4 for r in rows)], dtype=np.int32)
             values = pa.array(np.frombuffer(b"".join(rows), np.int32))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -28,13 +29,17 @@ def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Record
     Bounds the memory of Python code that works on a slice at a time, however
     long the texts are. No row is left out.
     """
-    for batch in batches:
-        sizes = pc.binary_length(batch[column]).fill_null(0).to_pylist()
-        start = total = 0
-        for i, size in enumerate(sizes):
-            if total and total + size > SLICE_BYTES:
-                yield batch.slice(start, i - start)
-                start, total = i, 0
-            total += size
-        if start < len(sizes):
-            yield batch.slice(start)
+    gc.disable()  # many small objects and no cycles: collections would only cost time
+    try:
+        for batch in batches:
+            sizes = pc.binary_length(batch[column]).fill_null(0).to_pylist()
+            start = total = 0
+            for i, size in enumerate(sizes):
+                if total and total + size > SLICE_BYTES:
+                    yield batch.slice(start, i - start)
+                    start, total = i, 0
+                total += size
+            if start < len(sizes):
+                yield batch.slice(start)
+    finally:
+        gc.enable()

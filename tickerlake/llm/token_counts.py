@@ -43,14 +43,16 @@ def count_tokens(spark: SparkSession, docs: DataFrame, vocabulary: Vocabulary,
             if len(known) > KNOWN_CHUNKS:
                 known.clear()
             fresh = list(set().union(*chunks).difference(known))
-            split = [splitter.split(c) for c in fresh]
-            pieces = list(set().union(*split).difference(vocabulary.added))
-            sizes = dict.fromkeys(vocabulary.added, 1)
-            sizes.update(zip(pieces, vocabulary.merge([p.encode() for p in pieces])[1].tolist()))
-            known.update(zip(fresh, (sum(map(sizes.__getitem__, p)) for p in split)))
-            counts = np.fromiter((sum(map(known.__getitem__, p)) for p in chunks), np.int64)
+            pieces, sizes = splitter.split_all(fresh)
+            distinct = list(set(pieces).difference(vocabulary.added))
+            counts = dict.fromkeys(vocabulary.added, 1)
+            counts.update(zip(distinct, vocabulary.merge(
+                [p.encode() for p in distinct])[1].tolist()))
+            ends = np.cumsum([0, *map(counts.__getitem__, pieces)])[np.cumsum([0, *sizes])]
+            known.update(zip(fresh, np.diff(ends).tolist()))
+            totals = np.fromiter((sum(map(known.__getitem__, p)) for p in chunks), np.int64)
             n_bytes = pc.binary_length(batch[text_column]).fill_null(0).cast(pa.int64())
-            yield pa.record_batch([*batch.columns, n_bytes, pa.array(counts)],
+            yield pa.record_batch([*batch.columns, n_bytes, pa.array(totals)],
                                   names=[*batch.schema.names, "n_bytes", "n_tokens"])
 
     added = StructType.fromDDL("n_bytes long, n_tokens long")
