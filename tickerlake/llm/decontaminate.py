@@ -23,6 +23,7 @@ import string
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -36,11 +37,11 @@ SEED_WORDS = 3
 BLOCK_ITEMS = 20_000
 LEAST_SCORE = 0.5
 PAIRS_AT_ONCE = 512
-_SPACES = str.maketrans(dict.fromkeys(string.punctuation, " "))
+_SPACES = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
-def words_of(text: str | None) -> list[str]:
-    return (text or "").lower().translate(_SPACES).split()
+def words_of(text: str | None) -> list[bytes]:
+    return (text or "").lower().encode().translate(_SPACES).split()
 
 
 @dataclass
@@ -48,14 +49,14 @@ class Items:
     """One block of benchmark items, with their words as numbers."""
     ids: list
     words: list[np.ndarray]
-    numbers: dict[str, int]
+    numbers: dict[bytes, int]
     seeds: np.ndarray  # sorted
     places: dict[int, list[tuple[int, int]]]  # seed -> (item, offset)
     sizes: list[int]  # of the seeds, in words
 
     @classmethod
     def read(cls, rows: list) -> Items:
-        numbers: dict[str, int] = {}
+        numbers: dict[bytes, int] = {}
         ids, words = [], []
         for item_id, text in rows:
             own = [numbers.setdefault(w, len(numbers)) for w in words_of(text)]
@@ -89,7 +90,7 @@ class Items:
     def hits(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The text's words as numbers, and where which seeds are."""
         found = words_of(text)
-        words = np.fromiter((self.numbers.get(w, -1) for w in found), np.int64, len(found))
+        words = np.fromiter(map(self.numbers.get, found, repeat(-1)), np.int64, len(found))
         at, seeds = [], []
         for size in self.sizes:
             code = self.codes(words, size)
