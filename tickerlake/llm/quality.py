@@ -33,9 +33,9 @@ from tickerlake.llm.tables import read_table, slices
 
 SAMPLE_ROWS = 10_000
 SLOTS = 1 << 18
-LEAST_DOCUMENTS = 5  # of the sample must have a feature, else it has no weight
-STEPS = 150
-PENALTY = 1e-4
+LEAST_ERRORS = 5  # standard errors by which a feature must move the mean grade to get a weight
+STEPS = 300
+PENALTY = 1e-5
 _SPACES = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _SIGNS = np.array([b for b in range(33, 127) if not chr(b).islower()])
 
@@ -69,8 +69,11 @@ def fit(slots: list[np.ndarray], grades: np.ndarray) -> Grades:
     """Fit the model to the features and grades (0, 1, ...) of rated documents."""
     sizes = np.array([len(s) for s in slots])
     flat, row = np.concatenate(slots), np.repeat(np.arange(len(slots)), sizes)
-    common = np.bincount(flat, minlength=SLOTS) >= LEAST_DOCUMENTS
-    flat, row = flat[common[flat]], row[common[flat]]
+    # Thousands of rare words tell nothing and would drown the few that do.
+    apart = np.bincount(flat, (grades - grades.mean())[row], minlength=SLOTS)
+    error = grades.std() * np.sqrt(np.bincount(flat, minlength=SLOTS))
+    telling = np.abs(apart) > LEAST_ERRORS * error
+    flat, row = flat[telling[flat]], row[telling[flat]]
     levels = int(grades.max())
     weights, cuts = np.zeros(SLOTS), np.linspace(-1, 1, levels) if levels > 1 else np.zeros(levels)
     state = np.concatenate([weights, cuts])
