@@ -102,3 +102,9 @@ def test_price_metrics_edge_cases(spark):
     assert _metrics(spark, 0.0, 1.005).change == 1.01
     sample = _metrics(spark, 307.58, 310.03)
     assert (sample.change, sample.pct) == (2.45, 0.8)
+
+
+def test_instant_with_trailing_newline_is_no_instant(spark):
+    rows = spark.createDataFrame([("2025-01-02",), ("2025-01-02\n",)], "t string")
+    assert [r.d is None for r in rows.select(parse_instant(F.col("t")).alias("d")).collect()] == [
+        False, True]

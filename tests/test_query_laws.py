@@ -154,3 +154,12 @@ def test_story_clusters_cover_every_titled_row(spark, sf0001):
     stories = text_queries.headline_story_clusters(spark, sf0001)
     assert stories.count() == queries.silver_news_plan(spark, sf0001).where(
         F.col("title").isNotNull()).count()
+
+
+def test_repeated_rows_are_sampled_independently(spark):
+    from tickerlake.operators.approx import sample_per_ticker
+
+    # Made-up headlines: one row among 50 equal ones, 50 places for 51 rows.
+    rows = spark.createDataFrame([("A", "same")] * 50 + [("A", "other")], "ticker string, title string")
+    drawn = sum(sample_per_ticker(rows, 50, seed).where("title = 'other'").count() for seed in range(12))
+    assert drawn >= 10

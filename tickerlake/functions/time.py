@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 # Accepted instant text: date, optional time with fraction, optional offset.
 ISO_INSTANT = (r"^(\d{4}-\d{2}-\d{2})"
                r"(?:[T ](\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?))?"
-               r"(Z|[+-]\d{2}:\d{2})?$")
+               r"(Z|[+-]\d{2}:\d{2})?\z")
 
 MICROS_PER_DAY = 86_400_000_000
 

@@ -66,15 +66,18 @@ def approx_monthly_distinct(news: DataFrame, id_col: str = "news_id",
 def sample_per_ticker(news: DataFrame, n: int = 50, seed: int = 0) -> DataFrame:
     """Up to ``n`` rows per ticker, drawn uniformly without replacement.
 
-    Each row's priority is a hash of the seed and all of its values, so the
-    same seed gives the same sample on any partitioning. Ranking with
+    Each row's priority is a hash of the seed, all of its values and its number
+    among equal rows, so that repeated rows are drawn independently and the same
+    seed gives the same sample on any partitioning. Ranking with
     ``row_number() <= n`` becomes a ``WindowGroupLimit``: every task keeps at
     most ``n`` rows per ticker before the shuffle, so a ticker holding a large
     share of the rows never reaches one task whole.
     """
-    priority = F.xxhash64(F.lit(seed), *[F.col(c) for c in news.columns])
+    numbered = news.groupBy(*news.columns).agg(F.count(F.lit(1)).alias("_rows")).withColumn(
+        "_copy", F.explode(F.sequence(F.lit(1), F.col("_rows"))))
+    priority = F.xxhash64(F.lit(seed), "_copy", *[F.col(c) for c in news.columns])
     window = Window.partitionBy("ticker").orderBy(
         priority, *[F.col(c).asc_nulls_last() for c in news.columns])
-    return (news.withColumn("_pick", F.row_number().over(window))
+    return (numbered.withColumn("_pick", F.row_number().over(window))
             .where(F.col("_pick") <= n)
             .select(*[c for c in SILVER_NEWS_COLUMNS if c in news.columns]))
