@@ -18,6 +18,8 @@ GOOD = ('{"stock": "AAA", "articles": ['
 BODIES = {1: GOOD, 2: '{"stock": "AAA", "articles": []}', 3: "", 4: "null", 5: "[]",
           6: '{"stock": "AAA", "articles": [{"id": "1"', 7: "<html><body>429</body></html>",
           8: '{"stock": "AAA"}', 9: '{"stock": "AAA", "articles": null}'}
+ODD_ARTICLES = ('{"articles": [{"id": "1", "content": {"title": "One", "provider": "Wire", "region": "US"}},'
+                ' {"id": "2", "content": "text"}, {"id": "3", "content": {"title": "Three"}}]}')
 
 
 def payloads(spark):
@@ -39,6 +41,27 @@ def test_invalid_envelopes_are_quarantined_and_valid_ones_flattened(spark):
     assert third.title is None and third.stock == "AAA" and third.scraped_date == "2026-01-05"
 
 
+def bodies_of(spark, *bodies):
+    return spark.createDataFrame([(n, "2026-01-05", dt.datetime(2026, 1, 5), "AAA", body)
+                                  for n, body in enumerate(bodies)], NEWS_PAYLOADS)
+
+
+def test_mistyped_fields_are_null_and_spoil_nothing_else(spark):
+    df = bodies_of(spark, ODD_ARTICLES)
+    assert quarantined_payloads(df).count() == 0
+    rows = sorted(flatten_articles(df).collect(), key=lambda r: r.news_id)
+    assert [(r.news_id, r.title, r.provider, r.region) for r in rows] == [
+        ("1", "One", None, "US"), ("2", None, None, None), ("3", "Three", None, None)]
+
+
+def test_bodies_with_more_than_one_object_are_quarantined(spark):
+    one = '{"articles": [{"id": "1"}]}'
+    df = bodies_of(spark, one, f" {one}\n", f"{one} more", f"{one}}}", f"{one}]", f"{one},{one}",
+                   '{"articles": {}}', '{"articles": "x"}', None)
+    assert sorted(r.response_id for r in quarantined_payloads(df).collect()) == [2, 3, 4, 5, 6, 7, 8]
+    assert flatten_articles(df).count() == 2
+
+
 def test_keyed_quote_files(spark):
     bodies = [(1, "2026-01-05", '{"AAA": {"Open": NaN, "Close": 1.5, "Stock Splits": 2.0,'
                                 ' "extracted_date": "2026-01-05"}, "b.l": {"Open": 2}}'),

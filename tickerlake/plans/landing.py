@@ -27,9 +27,14 @@ def land_quotes(spark: SparkSession, history: DataFrame, watchlist: DataFrame, r
 
 def land_news(spark: SparkSession, responses: DataFrame, root: str, quarantine_root: str,
               ) -> DataFrame:
-    """Land the articles of valid responses and quarantine the rest."""
-    sinks.write_parquet(payloads.quarantined_payloads(responses), quarantine_root)
-    sinks.land_json(payloads.flatten_articles(responses), root, "scraped_date")
+    """Land the articles of valid responses and quarantine the rest.
+
+    Bodies are parsed once, into a folder beside the quarantine.
+    """
+    judged = sinks.materialize(spark, payloads.parse_envelopes(responses),
+                               f"{quarantine_root}_judged")
+    sinks.write_parquet(payloads.quarantined_payloads(judged), quarantine_root)
+    sinks.land_json(payloads.flatten_articles(judged), root, "scraped_date")
     return scan_json_history(spark, root, LANDED_NEWS).select(*LANDED_NEWS_COLUMNS)
 
 

@@ -83,7 +83,7 @@ LANDED_NEWS_COLUMNS = [
 ]
 LANDED_NEWS = StructType([StructField(c, StringType()) for c in LANDED_NEWS_COLUMNS])
 
-# Envelope of one raw news response. providerPublishTime arrives as a number
+# One article of a raw news response. providerPublishTime arrives as a number
 # or a string; reading it as a string keeps the number's digits as text.
 ARTICLE_CONTENT = struct_of(
     "title string, summary string, pubDate string, provider nested, "
@@ -92,13 +92,9 @@ ARTICLE_CONTENT = struct_of(
     provider=struct_of("displayName string"),
     canonicalUrl=struct_of("url string"),
     thumbnail=struct_of("originalUrl string"))
-NEWS_ENVELOPE = StructType([
-    StructField("stock", StringType()),
-    StructField("articles", ArrayType(StructType([
-        StructField("id", StringType()),
-        StructField("content", ARTICLE_CONTENT),
-    ]))),
-])
+NEWS_ARTICLE = struct_of("id string, content nested", content=ARTICLE_CONTENT)
+# Articles stay text here, so that one odd article can't spoil its envelope.
+NEWS_ENVELOPE = StructType([StructField("articles", ArrayType(StringType()))])
 
 # Keyed quote file: ticker -> quote fields (no ticker inside the value).
 KEYED_QUOTE = struct_of(
