@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import uuid
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.operators.conform import clean_headlines
 from tickerlake.session import work_folder
+from tickerlake.sources import sinks
 from tickerlake.sources import (
     file_manifest, load_by_name, reload_table, scan_headlines_csv, scan_partitioned,
     write_compacted, write_snapshots,
@@ -103,6 +105,45 @@ def test_partitioned_read_recovers_year_and_month(spark):
     assert (row.year, row.month) == (2026, 3)
 
 
+@pytest.mark.parametrize("stop", ["before", "during", "after"])
+def test_a_stopped_swap_is_finished_from_its_staged_rows(spark, monkeypatch, stop):
+    root, schema = work_folder(spark, "swap"), "v long, year int, month int"
+    rows = spark.createDataFrame([(1, 2026, 1), (2, 2026, 2), (3, 2026, 3)], schema)
+    sinks.replace_months(spark, root, rows, set(), work_folder(spark, "s"))
+    swap_in = sinks._swap_in
+
+    def stopped(spark, root, *args):
+        if stop == "during":  # Spark deletes a month before it moves the new files in
+            shutil.rmtree(_local(f"{root}/year=2026/month=3"))
+        if stop == "after":
+            swap_in(spark, root, *args)
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(sinks, "_swap_in", stopped)
+    with pytest.raises(KeyboardInterrupt):
+        sinks.replace_months(spark, root, spark.createDataFrame([(30, 2026, 3)], schema),
+                             {(2026, 2), (2026, 3)}, work_folder(spark, "s"))
+    monkeypatch.setattr(sinks, "_swap_in", swap_in)
+    for _ in range(2):
+        sinks.finish_swap(spark, root)
+        back = scan_partitioned(spark, root).select("v", "year", "month")
+        assert sorted(tuple(r) for r in back.collect()) == [(1, 2026, 1), (30, 2026, 3)]
+    assert sinks.is_committed(spark, root)
+
+
+def test_one_large_run_date_is_written_by_several_tasks(spark):
+    root, key = work_folder(spark, "large"), "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(key, "100k")
+    try:
+        write_snapshots(spark.range(0, 200_000, 1, 8).select(
+            F.sha2(F.col("id").cast("string"), 256).alias("v"), F.lit("2026-01-01").alias("date")), root)
+    finally:
+        spark.conf.unset(key)
+    rows = spark.read.parquet(root)
+    assert rows.count() == 200_000
+    assert rows.select(F.input_file_name()).distinct().count() > 1
+
+
 def test_replacing_months_empties_a_month_left_without_rows(spark):
     from tickerlake.sources.sinks import replace_months
     root = work_folder(spark, "months")

@@ -7,8 +7,10 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tickerlake.plans import layers
-from tickerlake.schemas import QUOTE_LANDINGS, SILVER_STOCKS_COLUMNS
+from tickerlake.schemas import QUOTE_LANDINGS, SILVER_NEWS, SILVER_STOCKS_COLUMNS
 from tickerlake.session import work_folder
+from tickerlake.sources import sinks
+from tickerlake.streaming.derived import NewsDerived, news_bursts
 from tickerlake.streaming.landings import stream_quotes
 
 
@@ -54,3 +56,36 @@ def test_stream_equals_batch_after_restart(spark):
     again = stream_quotes(spark, source, root, files_per_batch=1)
     assert again.count() == final.count()
     assert final.where(F.col("ticker") == "BBB").count() == 0
+
+
+# The articles below are made up for the test.
+NEWS = "ticker string, event_time timestamp, year int, month int"
+
+
+def articles(spark, ticker, *minutes):
+    start = dt.datetime(2026, 1, 5, tzinfo=dt.timezone.utc)
+    return spark.createDataFrame([(ticker, start + dt.timedelta(minutes=m), 2026, 1)
+                                  for m in minutes], NEWS)
+
+
+def test_articles_two_hours_apart_are_in_different_bursts(spark):
+    rows = news_bursts(articles(spark, "AAA", 0, 0, 119, 239, 240, 241)).collect()
+    assert sorted((r.articles, r.session_end - r.session_start) for r in rows) == [
+        (3, dt.timedelta(minutes=122)), (3, dt.timedelta(minutes=239))]
+
+
+def test_a_ticker_without_articles_left_loses_its_bursts(spark):
+    root = work_folder(spark, "bursts")
+    derived = NewsDerived(spark, f"{root}/news", f"{root}/derived")
+
+    def store(rows, batch):
+        full = rows.select(*(F.col(f.name) if f.name in rows.columns
+                             else F.lit(None).cast(f.dataType).alias(f.name)
+                             for f in SILVER_NEWS.fields)).withColumn("day", F.lit(5))
+        sinks.replace_months(spark, f"{root}/news", full, {(2026, 1)}, f"{root}/staging-{batch}")
+        derived.refresh(batch, {(2026, 1)})
+
+    store(articles(spark, "AAA", 0, 1, 2), 0)
+    assert [r.ticker for r in derived.read_bursts().collect()] == ["AAA"]
+    store(articles(spark, "B", 0, 1, 2), 1)
+    assert [r.ticker for r in derived.read_bursts().collect()] == ["B"]

@@ -11,9 +11,8 @@ stored table, rewriting only the year/month partitions it touches:
 
 Keep-latest is associative and commutative, so merging run dates one at a
 time, in any order, or several together gives the same table as a full
-rebuild. Each merge first stores its new partition contents in a staging
-folder (cutting lineage from the table it rewrites), then swaps those
-partitions in; a merge that was interrupted is simply run again.
+rebuild. A merge stages its new partitions before it swaps them in; the next
+merge first finishes a swap that was stopped, so no stored row is ever lost.
 """
 
 from __future__ import annotations
@@ -47,18 +46,9 @@ def _in_months(months: Iterable[tuple[int, int]]):
     return cond
 
 
-def _swap_partitions(spark: SparkSession, rows: DataFrame, root: str, staging: str) -> None:
-    """Store the new contents of some partitions, then swap them into the table
-    (the first write of a table creates it whole, with its commit marker)."""
-    staged = sinks.materialize(spark, rows, staging)
-    if sinks.is_committed(spark, root):
-        sinks.replace_partitions(staged, root)
-    else:
-        sinks.write_partitioned(staged, root)
-
-
 def merge_quotes(spark: SparkSession, root: str, incoming: DataFrame, staging: str) -> None:
     """Merge validated silver-price rows into the table at ``root``."""
+    sinks.finish_swap(spark, root)
     incoming = incoming.select(*SILVER_STOCKS_COLUMNS)
     if sinks.is_committed(spark, root):
         # A semi-join on the partition columns lets dynamic partition pruning
@@ -70,7 +60,8 @@ def merge_quotes(spark: SparkSession, root: str, incoming: DataFrame, staging: s
     else:
         candidates = incoming
     winners = dedupe_quotes(candidates, SILVER_STOCKS_COLUMNS).select(*SILVER_STOCKS_COLUMNS)
-    _swap_partitions(spark, winners, root, staging)
+    # Every month read keeps at least one row, so none can become empty.
+    sinks.replace_months(spark, root, winners, set(), staging)
 
 
 NEWS_STORED_COLUMNS = SILVER_NEWS_COLUMNS + [RUN_DATE]
@@ -78,6 +69,7 @@ NEWS_STORED_COLUMNS = SILVER_NEWS_COLUMNS + [RUN_DATE]
 
 def merge_news(spark: SparkSession, root: str, incoming: DataFrame, staging: str) -> None:
     """Merge validated live news rows (with their ``run_date``) into the table."""
+    sinks.finish_swap(spark, root)
     incoming = incoming.select(*NEWS_STORED_COLUMNS)
     dates = [r[0] for r in incoming.select(RUN_DATE).distinct().collect()]
     if not dates:

@@ -125,10 +125,14 @@ def table_counts(spark: SparkSession, database: str) -> DataFrame:
 
 def rebuild_month(spark: SparkSession, root: str, stocks_plan: DataFrame, year: int,
                   month: int) -> DataFrame:
-    """Recompute one month of stock analytics and replace only that partition."""
+    """Recompute one month of stock analytics and replace only that partition.
+
+    A month without bars leaves no partition.
+    """
     month_rows = layers.stock_analytics(
         stocks_plan.where((F.col("year") == year) & (F.col("month") == month)))
-    sinks.replace_partitions(month_rows, root)
+    sinks.replace_months(spark, root, month_rows, {(year, month)},
+                         f"{root}_staging/{year}-{month}")
     return (sinks.read_partitioned(spark, root, STOCK_ANALYTICS_COLUMNS)
             .where((F.col("year") == year) & (F.col("month") == month)))
 

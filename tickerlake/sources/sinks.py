@@ -8,6 +8,7 @@ job that was stopped half-way is detected rather than read as if complete.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,10 +50,11 @@ def read_committed(spark: SparkSession, root: str, schema: StructType | None = N
 def land_json(df: DataFrame, root: str, date_col: str) -> None:
     """Write rows as JSON Lines under ``<root>/date=<value>``, one folder per date.
 
-    Only the dates present in ``df`` are replaced; other dates stay.
+    Only the dates present in ``df`` are replaced; other dates stay. Adaptive
+    execution splits a large date over several tasks.
     """
     (df.withColumn("date", F.col(date_col))
-     .repartition("date")
+     .hint("rebalance", "date")
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("date")
@@ -68,33 +70,25 @@ def write_snapshots(df: DataFrame, root: str, date_col: str = "date") -> None:
     """Replace the daily snapshot folders ``<root>/date=<d>`` of the dates in ``df``.
 
     Rewriting a run date leaves every other date untouched (dynamic overwrite).
+    Adaptive execution splits a large date over several tasks.
     """
-    (df.repartition(date_col)
+    (df.hint("rebalance", date_col)
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(date_col)
      .parquet(root))
 
 
-def cluster_for_write(df: DataFrame, cluster_by: Sequence[str]) -> DataFrame:
-    """Range-partition rows on (year, month, *cluster_by) before a partitioned write.
-
-    Each task then holds a contiguous key range, so it writes about one file
-    instead of one file per month it happens to hold (tasks x months small
-    files). The trailing keys let a month dominated by one ticker still be
-    split across tasks, and leave files sorted for min/max pruning.
-    """
-    return df.repartitionByRange("year", "month", *cluster_by)
-
-
 def write_partitioned(df: DataFrame, root: str, cluster_by: Sequence[str] | None = None) -> None:
     """Replace a whole table, laid out in ``year=/month=`` folders.
 
-    With ``cluster_by`` the rows are first range-partitioned by month and
-    those keys (see ``cluster_for_write``).
+    With ``cluster_by`` the rows of a month are brought together first, so a
+    task writes few files, sorted by those keys for min/max pruning. Adaptive
+    execution splits a large month over several tasks, whatever its keys are.
     """
     if cluster_by:
-        df = cluster_for_write(df, cluster_by)
+        df = df.hint("rebalance", "year", "month").sortWithinPartitions(
+            "year", "month", *cluster_by)
     (df.write.mode("overwrite")
      .option("partitionOverwriteMode", "static")
      .partitionBy("year", "month")
@@ -113,14 +107,6 @@ def write_compacted(df: DataFrame, root: str, max_files: int = 4,
     write_partitioned(df.repartition("year", "month", bucket), root)
 
 
-def replace_partitions(df: DataFrame, root: str) -> None:
-    """Replace only the year/month partitions present in ``df``."""
-    (df.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("year", "month")
-     .parquet(root))
-
-
 def _cast_to(df: DataFrame, target: StructType) -> DataFrame:
     """Match columns by name ignoring case; absent columns become NULL.
 
@@ -186,44 +172,90 @@ def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def replace_partition_set(spark: SparkSession, root: str, rows: DataFrame,
-                          partition_cols: Sequence[str], touched: set[tuple],
-                          staging: str) -> None:
-    """Make the partitions whose values are in ``touched`` hold exactly ``rows``.
+def _write_note(spark: SparkSession, path: str, content: object) -> None:
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    stream = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(target, True)
+    stream.write(bytearray(json.dumps(content).encode()))
+    stream.close()
 
-    ``rows`` are staged first (cutting lineage from the table being rewritten).
-    Usually the touched partitions are swapped in with a dynamic overwrite;
-    when a touched partition that exists on disk is left with no rows, a
-    dynamic overwrite could not empty it, so the table is rewritten whole from
-    the staged copy and its untouched partitions.
-    """
-    cols = list(partition_cols)
-    staged = materialize(spark, rows, f"{staging}/rows")
+
+def _read_note(spark: SparkSession, path: str) -> object:
+    """The content of a note; None if there is none or its writing was stopped."""
+    if not _path_exists(spark, path):
+        return None
+    jvm = spark.sparkContext._jvm
+    source = jvm.org.apache.hadoop.fs.Path(path)
+    stream = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(source)
+    text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    stream.close()
+    try:
+        return json.loads(text)
+    except ValueError:
+        return None
+
+
+def _swap_in(spark: SparkSession, root: str, staged_path: str, cols: Sequence[str],
+             touched: set[tuple]) -> None:
+    """Put staged rows in the place of their partitions; doing it again changes nothing."""
+    staged = spark.read.parquet(staged_path)
     if not is_committed(spark, root):
-        staged.write.mode("overwrite").partitionBy(*cols).parquet(root)
-        return
-    present = {tuple(r) for r in staged.select(*cols).distinct().collect()}
-    emptied = [values for values in set(touched) - present
-               if _path_exists(spark, "/".join([root.rstrip("/")] + [
-                   f"{col}={value}" for col, value in zip(cols, values)]))]
-    if not emptied:
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (staged.write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy(*cols).parquet(root))
         return
-    table = (spark.read.schema(staged.schema).option("basePath", root).parquet(root)
-             .select(*rows.columns))
-    untouched = F.lit(True)
-    for values in touched:
-        match = F.lit(True)
-        for col, value in zip(cols, values):
-            match = match & (F.col(col) == value)
-        untouched = untouched & ~match
-    whole = materialize(spark, table.where(untouched).unionByName(staged), f"{staging}/whole")
-    (whole.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*cols).parquet(root))
+    if not touched:
+        return
+    present = {tuple(r) for r in staged.select(*cols).distinct().collect()}
+    for values in touched - present:
+        folder = "/".join([root.rstrip("/"), *(f"{c}={v}" for c, v in zip(cols, values))])
+        if _path_exists(spark, folder):
+            # A partitioned write of no rows leaves a folder without data files,
+            # which readers do not take for a partition.
+            (staged.where(F.lit(False)).write.mode("overwrite")
+             .option("partitionOverwriteMode", "static").partitionBy(*cols).parquet(folder))
+
+
+def finish_swap(spark: SparkSession, root: str) -> None:
+    """Complete the last ``replace_partition_set`` of a table if it was stopped.
+
+    Call it before reading a table whose partitions are about to be replaced.
+    """
+    note = f"{root.rstrip('/')}_swap"
+    pending = _read_note(spark, note)
+    if pending:
+        _swap_in(spark, root, pending["staged"], pending["columns"],
+                 set(map(tuple, pending["touched"])))
+        _write_note(spark, note, None)
+
+
+def replace_partition_set(spark: SparkSession, root: str, rows: DataFrame,
+                          partition_cols: Sequence[str], touched: set[tuple],
+                          staging: str) -> None:
+    """Replace the partitions of ``rows``, and empty those of ``touched`` without rows.
+
+    Spark deletes a partition before it moves the new files in, so a stop between
+    the two would lose rows. Therefore ``rows`` are staged whole first, and a note
+    beside the table (``<root>_swap``) names them until they are in place. After a
+    stop, ``finish_swap`` repeats the step from the staged copy.
+    """
+    finish_swap(spark, root)
+    staged_path = f"{staging}/rows"
+    materialize(spark, rows, staged_path)
+    _write_note(spark, f"{root.rstrip('/')}_swap", {
+        "staged": staged_path, "columns": list(partition_cols), "touched": sorted(touched)})
+    finish_swap(spark, root)
 
 
 def replace_months(spark: SparkSession, root: str, rows: DataFrame,
                    touched: set[tuple[int, int]], staging: str) -> None:
     """``replace_partition_set`` for a year/month table."""
     replace_partition_set(spark, root, rows, ["year", "month"], touched, staging)
+
+
+def remember_months(spark: SparkSession, path: str, months: set[tuple[int, int]],
+                    ) -> set[tuple[int, int]]:
+    """Add ``months`` to those noted at ``path``, which outlive a stop; returns all."""
+    known = months | set(map(tuple, _read_note(spark, path) or []))
+    _write_note(spark, path, sorted(known))
+    return known

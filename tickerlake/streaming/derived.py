@@ -11,6 +11,8 @@ depends only on that month of both tables.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ from tickerlake.sources import sinks
 HOURLY_COLUMNS = ["ticker", "window_start", "window_end", "articles"]
 BURST_COLUMNS = ["ticker", "session_start", "session_end", "articles"]
 BURST_BUCKETS = 16
-BURST_GAP = "2 hours"
+BURST_GAP = dt.timedelta(hours=2)
 BURST_MIN_ARTICLES = 3
 
 
@@ -50,20 +52,31 @@ def hourly_counts(news: DataFrame) -> DataFrame:
                     F.col("w.end").alias("window_end"), "articles"))
 
 
-def news_bursts(news: DataFrame, gap: str = BURST_GAP,
+def news_bursts(news: DataFrame, gap: dt.timedelta = BURST_GAP,
                 min_articles: int = BURST_MIN_ARTICLES) -> DataFrame:
     """Sessions of a ticker's articles separated by less than ``gap``.
 
-    ``session_window`` merges sessions inside each task before the shuffle, so
-    a ticker with many articles reaches the final merge as a few partial
-    sessions per task rather than as all of its rows.
+    A session ends ``gap`` after its last article.
     """
-    session = F.session_window("event_time", gap)
+    # Session windows also join articles exactly their gap apart.
+    below = (gap - dt.timedelta(microseconds=1)) // dt.timedelta(microseconds=1)
+    session = F.session_window("event_time", f"{below} microseconds")
     return (news.groupBy("ticker", session.alias("s"))
-            .agg(F.count(F.lit(1)).alias("articles"), F.min("event_time").alias("first"))
+            .agg(F.count(F.lit(1)).alias("articles"), F.min("event_time").alias("first"),
+                 F.max("event_time").alias("last"))
             .where(F.col("articles") >= min_articles)
             .select("ticker", F.col("first").alias("session_start"),
-                    F.col("s.end").alias("session_end"), "articles"))
+                    (F.col("last") + F.lit(gap)).alias("session_end"), "articles"))
+
+
+def _reaches(months):
+    """Whether a burst has time in common with one of the months."""
+    cond = F.lit(False)
+    for year, month in months:
+        start = F.make_date(F.lit(year), F.lit(month), F.lit(1))
+        cond = cond | ((F.col("session_end") >= start)
+                       & (F.col("session_start") < F.add_months(start, 1)))
+    return cond
 
 
 def _bucket(col: str = "ticker"):
@@ -91,7 +104,11 @@ class NewsDerived:
         hourly = hourly_counts(news).withColumns(calendar_parts(utc_date(F.col("window_start"))))
         _replace_months(self.spark, hourly.drop("day"), self.hourly,
                         f"{self.root}/staging/hourly-{batch_id}", months)
-        buckets = [r[0] for r in news.select(_bucket().alias("b")).distinct().collect()]
+        changed = news.select("ticker")
+        if sinks.is_committed(self.spark, self.bursts):
+            # A ticker that lost its articles of a month shows in its old bursts only.
+            changed = changed.union(self.read_bursts().where(_reaches(months)).select("ticker"))
+        buckets = [r[0] for r in changed.select(_bucket().alias("b")).distinct().collect()]
         if buckets:
             touched = self.news().where(_bucket().isin(buckets))
             bursts = news_bursts(touched).withColumn("bucket", _bucket())

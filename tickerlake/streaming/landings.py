@@ -14,7 +14,9 @@ micro-batch is applied with ``foreachBatch``:
    year/month partitions holding those keys are rewritten.
 
 The streaming checkpoint records which files were applied, so a stopped
-stream resumes where it left off; late rows are never dropped.
+stream resumes where it left off; late rows are never dropped. A replayed batch
+first finishes a swap that was stopped, and reports the months that its first
+attempt rewrote too, so tables derived from silver miss none.
 """
 
 from __future__ import annotations
@@ -59,15 +61,19 @@ def _in_months(months):
 
 
 def _replace_months(spark: SparkSession, tables: StreamTables, rows: DataFrame, batch_id: int,
-                    columns: list[str], months) -> None:
+                    columns: list[str], months) -> set[tuple[int, int]]:
+    """Swap months of the table; returns them with those of a stopped attempt."""
+    known = sinks.remember_months(spark, f"{tables.root}/months/{batch_id}", set(months))
     sinks.replace_months(spark, tables.table, rows.select(*columns), set(months),
                          f"{tables.staging}/batch={batch_id}")
+    return known
 
 
 def _record_batch(spark: SparkSession, tables: StreamTables, batch: DataFrame, valid: DataFrame,
                   batch_id: int, run_col: str) -> tuple[list[str], DataFrame, DataFrame]:
     """Store the batch's valid rows and landing marks; return its run dates, the
     whole store and the current-landing marks over every batch so far."""
+    sinks.finish_swap(spark, tables.table)
     marks = batch.groupBy(F.col(run_col).alias(RUN_DATE)).agg(F.max("landed_at").alias("landed_at"))
     marks.write.mode("overwrite").parquet(f"{tables.marks}/batch={batch_id}")
     valid.write.mode("overwrite").parquet(f"{tables.store}/batch={batch_id}")
@@ -101,8 +107,7 @@ def apply_quote_batch(spark: SparkSession, tables: StreamTables, batch: DataFram
         rows = kept.unionByName(winners.select(*SILVER_STOCKS_COLUMNS))
     else:
         rows = winners
-    _replace_months(spark, tables, rows, batch_id, SILVER_STOCKS_COLUMNS, months)
-    return set(months)
+    return _replace_months(spark, tables, rows, batch_id, SILVER_STOCKS_COLUMNS, months)
 
 
 def live_news_valid(batch: DataFrame) -> DataFrame:
@@ -143,9 +148,9 @@ def apply_news_batch(spark: SparkSession, tables: StreamTables, batch: DataFrame
     else:
         months = set(_months(of_dates.unionByName(winners)))
         rows = winners.unionByName(idless)
-    if months:
-        _replace_months(spark, tables, rows, batch_id, NEWS_STORE_COLUMNS, months)
-    return months
+    if not months:
+        return months
+    return _replace_months(spark, tables, rows, batch_id, NEWS_STORE_COLUMNS, months)
 
 
 def run_stream(spark: SparkSession, source: DataFrame,
