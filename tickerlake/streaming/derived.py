@@ -20,12 +20,12 @@ from tickerlake.functions import calendar_parts, utc_date
 from tickerlake.plans import layers
 from tickerlake.schemas import (
     MARKET_EVENTS_COLUMNS, NEWS_ANALYTICS_COLUMNS, SILVER_NEWS, SILVER_NEWS_COLUMNS,
-    SILVER_STOCKS_COLUMNS,
+    SILVER_STOCKS_COLUMNS, struct_of,
 )
 from tickerlake.sources import sinks
 
 HOURLY_COLUMNS = ["ticker", "window_start", "window_end", "articles"]
-BURST_COLUMNS = ["ticker", "session_start", "session_end", "articles"]
+BURSTS = struct_of("ticker string, session_start timestamp, session_end timestamp, articles bigint")
 BURST_BUCKETS = 16
 BURST_GAP = dt.timedelta(hours=2)
 BURST_MIN_ARTICLES = 3
@@ -123,7 +123,7 @@ class NewsDerived:
         return sinks.read_partitioned(self.spark, self.hourly, HOURLY_COLUMNS)
 
     def read_bursts(self) -> DataFrame:
-        return self.spark.read.parquet(self.bursts).select(*BURST_COLUMNS)
+        return self.spark.read.schema(BURSTS).parquet(self.bursts).select(*BURSTS.names)
 
 
 class EventsDerived:
