@@ -65,7 +65,9 @@ def test_bodies_with_more_than_one_object_are_quarantined(spark):
 def test_keyed_quote_files(spark):
     bodies = [(1, "2026-01-05", '{"AAA": {"Open": NaN, "Close": 1.5, "Stock Splits": 2.0,'
                                 ' "extracted_date": "2026-01-05"}, "b.l": {"Open": 2}}'),
-              (2, "2026-01-05", '{"AAA": {"Open": 1'), (3, "2026-01-05", "{}")]
+              (2, "2026-01-05", '{"AAA": {"Open": 1'), (3, "2026-01-05", "{}"),
+              (4, "2026-01-05", '{"AAA": {"Open": 1}} rest'), (5, "2026-01-05", None),
+              (6, "2026-01-05", '{"AAA": {"Open": 1}}, {"BBB": {"Open": 1}}')]
     df = spark.createDataFrame(bodies, "file_id long, run_date string, body string")
     rows = sorted(parse_keyed_quotes(df).collect(), key=lambda r: r.ticker)
     assert [(r.file_id, r.ticker) for r in rows] == [(1, "AAA"), (1, "b.l")]

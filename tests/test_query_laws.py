@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickerlake.plans import (
-    analytics, audits, graph_queries, incremental, landing, layers, queries, serving,
+    analytics, audits, graph_queries, incremental, jobs, landing, layers, queries, serving,
     text_queries,
 )
+from tickerlake.session import work_folder
 from tickerlake.sources import Feeds
 
 
@@ -120,6 +121,16 @@ def test_serving_loads(spark, sf0001):
     assert same_rows(reloaded, queries.news_analytics_plan(spark, sf0001))
 
 
+def test_publishing_keeps_the_duplicate_summary(spark, sf0001):
+    feeds = Feeds(spark, sf0001)
+    lake = jobs.build_gold(spark, work_folder(spark, "published"), feeds.quote_landings,
+                           feeds.news_landings, feeds.headline_archive)
+    for _ in range(2):
+        serving.publish_gold(spark, lake.root, "published_gold")
+    assert same_rows(spark.table("published_gold.market_events_duplicates"),
+                     audits.duplicate_summary(spark, sf0001))
+
+
 def test_rebuilt_month_equals_that_month_of_the_table(spark, sf0001):
     month = serving.rebuild_gold_month(spark, sf0001, 2026, 3)
     expected = queries.stock_analytics_plan(spark, sf0001).where(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
@@ -74,6 +75,22 @@ def test_articles_two_hours_apart_are_in_different_bursts(spark):
         (3, dt.timedelta(minutes=122)), (3, dt.timedelta(minutes=239))]
 
 
+def test_bursts_match_one_pass_over_sorted_articles(spark):
+    # Made-up minutes; the year has quiet weeks, busy hours and repeated instants.
+    draw = random.Random(7)
+    minutes = sorted(draw.choice([draw.randrange(3_000), draw.randrange(400_000)])
+                     for _ in range(400))
+    expected, run = [], []
+    for minute in [*minutes, float("inf")]:
+        if run and minute - run[-1] >= 120:
+            expected.append((len(run), run[-1] - run[0] + 120))
+            run = []
+        run.append(minute)
+    got = news_bursts(articles(spark, "AAA", *minutes)).orderBy("session_start").collect()
+    assert [(r.articles, (r.session_end - r.session_start) // dt.timedelta(minutes=1))
+            for r in got] == [e for e in expected if e[0] >= 3]
+
+
 def test_a_ticker_without_articles_left_loses_its_bursts(spark):
     root = work_folder(spark, "bursts")
     derived = NewsDerived(spark, f"{root}/news", f"{root}/derived")

@@ -57,10 +57,11 @@ def next_bar_dates(bar_days: DataFrame, item_days: DataFrame) -> DataFrame:
     """
     bars = bar_days.select("ticker", "day").distinct().withColumn("_is_bar", F.lit(1))
     items = item_days.select("ticker", "day").distinct().withColumn("_is_bar", F.lit(0))
-    # Items sort before bars of the same day, so "on or after" includes that day.
+    # From the last day back, bars before items of the same day: a running minimum
+    # then holds the first bar "on or after", that day included.
     both = bars.unionByName(items)
-    ahead = (Window.partitionBy("ticker").orderBy("day", "_is_bar")
-             .rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    ahead = (Window.partitionBy("ticker").orderBy(F.desc("day"), F.desc("_is_bar"))
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     bar_day = F.when(F.col("_is_bar") == 1, F.col("day"))
     return (both.withColumn("bar_date", F.min(bar_day).over(ahead))
             .where(F.col("_is_bar") == 0)

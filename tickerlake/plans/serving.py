@@ -42,8 +42,9 @@ def create_serving_table(spark: SparkSession, table: str, schema: StructType, lo
 def publish_gold(spark: SparkSession, lake_root: str, database: str) -> DataFrame:
     """Reload the three serving tables from a lake's gold folders.
 
-    Returns (table_name, row_count) per table after the load, then runs the
-    duplicate checks on market_events so they can be read next to the counts.
+    Returns (table_name, row_count) per table after the load. The duplicate
+    summary of the new market_events stays readable in the table
+    ``market_events_duplicates`` beside them.
     """
     lake = jobs.Lake(lake_root)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
@@ -55,6 +56,8 @@ def publish_gold(spark: SparkSession, lake_root: str, database: str) -> DataFram
         create_serving_table(spark, table, schema, f"{lake_root}/serving/{name}")
         sinks.reload_table(spark, source, table, f"{lake_root}/staging/{name}-{uuid.uuid4().hex}")
         counts.append((name, spark.table(table).count()))
+    serving_duplicate_checks(spark, database).write.mode("overwrite").saveAsTable(
+        f"{database}.market_events_duplicates")
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
@@ -78,10 +81,7 @@ def _database_name() -> str:
 def publish_gold_query(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the gold tables of a full refresh; rows per serving table."""
     lake = _gold_lake(spark, folder)
-    database = _database_name()
-    report = publish_gold(spark, lake.root, database)
-    serving_duplicate_checks(spark, database).collect()
-    return report
+    return publish_gold(spark, lake.root, _database_name())
 
 
 def load_by_name(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ extra pass over the data and silently changes types when a feed drifts.
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    ArrayType, DataType, DateType, DoubleType, IntegerType, LongType, MapType, StringType,
+    ArrayType, DataType, DateType, DoubleType, IntegerType, LongType, StringType,
     StructField, StructType, TimestampType,
 )
 
@@ -100,7 +100,6 @@ NEWS_ENVELOPE = StructType([StructField("articles", ArrayType(StringType()))])
 KEYED_QUOTE = struct_of(
     "Open double, High double, Low double, Close double, Volume double, "
     "Dividends double, `Stock Splits` double, extracted_date string")
-KEYED_QUOTE_BODY = MapType(StringType(), KEYED_QUOTE)
 
 # Column layouts of the layers, in output order.
 SILVER_STOCKS_COLUMNS = [

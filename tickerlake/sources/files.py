@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickerlake.schemas import KEYED_QUOTE_BODY
+from tickerlake.schemas import KEYED_QUOTE
+
+# The quotes of a body stay JSON text, so one odd field spoils no other quote.
+_KEYED_BODIES = "bodies array<map<string, string>>, corrupt string"
 
 
 def scan_headlines_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -48,14 +51,19 @@ def scan_json_history(spark: SparkSession, root: str, schema: StructType,
 def parse_keyed_quotes(files: DataFrame, body_col: str = "body") -> DataFrame:
     """Turn ticker-keyed quote documents into one row per ticker key.
 
-    A body that is not a JSON object of quotes parses to NULL and yields no
-    rows; ``{}`` yields none either. ``NaN`` literals are read as NaN.
+    A body that is not exactly one JSON object, text after its closing brace
+    included, is skipped whole; ``{}`` yields no rows either. ``NaN`` literals are
+    read as NaN.
     """
-    parsed = files.withColumn(
-        "_quotes", F.from_json(F.col(body_col), KEYED_QUOTE_BODY,
-                               {"allowNonNumericNumbers": "true", "mode": "PERMISSIVE"}))
+    # Inside an array, whatever follows the body is a second value or an error.
+    wrapped = F.concat(F.lit('{"bodies": ['), body_col, F.lit("]}"))
+    parsed = files.withColumn("_parsed", F.from_json(
+        wrapped, _KEYED_BODIES, {"columnNameOfCorruptRecord": "corrupt", "mode": "PERMISSIVE"}))
+    valid = F.col("_parsed.corrupt").isNull() & (F.size("_parsed.bodies") == 1)
     others = [c for c in files.columns if c != body_col]
-    exploded = parsed.select(*others, F.explode("_quotes").alias("ticker", "q"))
+    exploded = (parsed.where(valid)
+                .select(*others, F.explode(F.col("_parsed.bodies")[0]).alias("ticker", "quote"))
+                .select(*others, "ticker", F.from_json("quote", KEYED_QUOTE).alias("q")))
     return exploded.select(
         *others, "ticker",
         F.col("q.Open").alias("open"), F.col("q.High").alias("high"),

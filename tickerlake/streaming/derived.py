@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerlake.functions import calendar_parts, utc_date
@@ -58,15 +58,22 @@ def news_bursts(news: DataFrame, gap: dt.timedelta = BURST_GAP,
 
     A session ends ``gap`` after its last article.
     """
-    # Session windows also join articles exactly their gap apart.
-    below = (gap - dt.timedelta(microseconds=1)) // dt.timedelta(microseconds=1)
-    session = F.session_window("event_time", f"{below} microseconds")
-    return (news.groupBy("ticker", session.alias("s"))
-            .agg(F.count(F.lit(1)).alias("articles"), F.min("event_time").alias("first"),
-                 F.max("event_time").alias("last"))
+    # Articles in one span of length ``gap`` always belong together, so they are
+    # counted first; a ticker's window then has at most one row per span, however
+    # many articles the ticker has.
+    span = F.floor(F.unix_micros("event_time") / F.lit(gap // dt.timedelta(microseconds=1)))
+    spans = (news.where(F.col("event_time").isNotNull()).groupBy("ticker", span.alias("span"))
+             .agg(F.count(F.lit(1)).alias("articles"), F.min("event_time").alias("first"),
+                  F.max("event_time").alias("last")))
+    in_time = Window.partitionBy("ticker").orderBy("span")
+    apart = F.col("first") >= F.lag("last").over(in_time) + F.lit(gap)
+    numbered = (spans.withColumn("starts", F.coalesce(apart, F.lit(True)).cast("int"))
+                .withColumn("session", F.sum("starts").over(in_time)))
+    return (numbered.groupBy("ticker", "session")
+            .agg(F.sum("articles").alias("articles"), F.min("first").alias("session_start"),
+                 (F.max("last") + F.lit(gap)).alias("session_end"))
             .where(F.col("articles") >= min_articles)
-            .select("ticker", F.col("first").alias("session_start"),
-                    (F.col("last") + F.lit(gap)).alias("session_end"), "articles"))
+            .select("ticker", "session_start", "session_end", "articles"))
 
 
 def _reaches(months):
