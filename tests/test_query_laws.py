@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pytest
@@ -167,6 +168,28 @@ def test_story_clusters_cover_every_titled_row(spark, sf0001):
         F.col("title").isNotNull()).count()
 
 
+def test_stories_follow_events(spark):
+    # Made-up headlines with the story each belongs to.
+    long = "acme corp opens a second plant near the old harbour after two years of talks with the city"
+    told = [("A", long, "n1", 0, 1), ("B", long, "n2", 1, 1), ("A", f"{long} council", None, 2, 1),
+            ("A", "New factory for Acme", "n1", 1, 1), ("A", long, "n9", 60, 2),
+            ("A", "Acme names a new chief", "n3", 1, 3), ("B", "!!", None, 0, 4)]
+    daily = [("C", "Markets open higher", None, day, None) for day in range(40)]
+    start = dt.datetime(2026, 1, 5, 12, tzinfo=dt.timezone.utc)
+    news = spark.createDataFrame(
+        [("live", t, title, i, None, start + dt.timedelta(days=day), str(story))
+         for t, title, i, day, story in told + daily],
+        "source_system string, ticker string, title string, news_id string, canonical_url string, "
+        "event_time timestamp, story string")
+    found = text_queries.cluster_stories(spark, news)
+    rows = found.join(news.select("ticker", "title", "event_time", "story"),
+                      ["ticker", "title", "event_time"]).collect()
+    assert len(rows) == len(told) + len(daily)
+    pairs = {(r.story, r.story_id) for r in rows if r.story != "None"}
+    assert len(pairs) == len({a for a, _ in pairs}) == len({b for _, b in pairs}) == 4
+    assert len({r.story_id for r in rows if r.story == "None"}) == 3
+
+
 def test_repeated_rows_are_sampled_independently(spark):
     from tickerlake.operators.approx import sample_per_ticker
 
