@@ -120,6 +120,17 @@ def test_leaks_are_found_also_when_edited(spark, docs, empty):
     assert decontaminate.find_leaks(spark, docs, benchmark.limit(0)).count() == len(ROWS)
 
 
+def test_an_edited_leak_is_found_whatever_else_is_common(spark):
+    words = [f"q{i}" for i in range(20)]
+    edited = [f"new{i}" if i in (3, 7, 11, 15) else w for i, w in enumerate(words)]
+    benchmark = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    for copies in (0, 1, 30):
+        texts = [(0, f"lead {' '.join(edited)} tail")] + [(1, " ".join(words))] * copies
+        found = decontaminate.find_leaks(spark, spark.createDataFrame(texts, SCHEMA), benchmark)
+        leaks = found.selectExpr("doc_id", "inline(leaks)").collect()
+        assert Counter((r.doc_id, r.score) for r in leaks) == Counter([(0, 0.6)] + [(1, 1.0)] * copies)
+
+
 def test_languages(spark, docs, empty):
     english = "the ship and the crew were ready when the wind turned"
     german = "das schiff und die mannschaft waren bereit als der wind drehte"

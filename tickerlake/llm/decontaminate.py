@@ -1,12 +1,13 @@
 """Benchmark items that occur in training texts, also edited or paraphrased.
 
-1. Every run of SEED_WORDS words of an item is a seed. One pass counts all seeds
-   in the whole corpus, and an item keeps its rarer half (ties included), so that
-   phrases everybody uses don't start comparisons while each item keeps seeds,
-   however often it was copied.
-2. Where a text contains a seed, Smith-Waterman alignment compares the item with
-   the words around that place: a match counts 1, a changed, added or missing
-   word -1. The best sum, divided by the item's words, is the score.
+1. Every run of SEED_WORDS words of an item is a seed, however common it is. A text
+   that contains a seed may contain its item around that place.
+2. Such a place is dropped only when the words it shares with the item, repeated
+   ones counted as often as both have them, are too few for the least score: an
+   alignment can't match more.
+3. Smith-Waterman alignment compares the item with the words around each place
+   left: a match counts 1, a changed, added or missing word -1. The best sum,
+   divided by the item's words, is the score.
 
 Words are lower-cased and cut at ASCII punctuation. The benchmark is held against
 all texts in blocks of at most BLOCK_ITEMS items, which bounds what is broadcast;
@@ -20,7 +21,7 @@ documents are never dropped here.
 from __future__ import annotations
 
 import string
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import repeat
@@ -37,6 +38,7 @@ SEED_WORDS = 3
 BLOCK_ITEMS = 20_000
 LEAST_SCORE = 0.5
 PAIRS_AT_ONCE = 512
+PLACES_AT_ONCE = 20_000
 _SPACES = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
@@ -50,26 +52,31 @@ class Items:
     ids: list
     words: list[np.ndarray]
     numbers: dict[bytes, int]
-    seeds: np.ndarray  # sorted
-    places: dict[int, list[tuple[int, int]]]  # seed -> (item, offset)
-    sizes: list[int]  # of the seeds, in words
+    lengths: np.ndarray
+    repeats: list[np.ndarray]  # how often each word stood in its item before
+    seeds: np.ndarray  # sorted; one entry per place of a seed
+    places: np.ndarray  # (item, offset) of each entry
 
     @classmethod
     def read(cls, rows: list) -> Items:
         numbers: dict[bytes, int] = {}
-        ids, words = [], []
+        ids, words, repeats = [], [], []
         for item_id, text in rows:
             own = [numbers.setdefault(w, len(numbers)) for w in words_of(text)]
             if own:
                 ids.append(item_id)
                 words.append(np.array(own, np.int64))
-        found = cls(ids, words, numbers, np.empty(0, np.int64), {},
-                    sorted({min(SEED_WORDS, len(own)) for own in words}))
-        places = defaultdict(list)
-        for item, own in enumerate(words):
-            for offset, seed in enumerate(found.codes(own, min(SEED_WORDS, len(own))).tolist()):
-                places[seed].append((item, offset))
-        found.keep(dict(places))
+                counts, before = Counter(), []
+                for word in own:
+                    before.append(counts[word])
+                    counts[word] += 1
+                repeats.append(np.array(before, np.int64))
+        found = cls(ids, words, numbers, np.array([len(own) for own in words], np.int64), repeats,
+                    np.empty(0, np.int64), np.empty((0, 2), np.int64))
+        seeds = [(seed, item, offset) for item, own in enumerate(words) for offset, seed in
+                 enumerate(found.codes(own, min(SEED_WORDS, len(own))).tolist())]
+        table = np.array(sorted(seeds), np.int64).reshape(-1, 3)
+        found.seeds, found.places = table[:, 0].copy(), table[:, 1:].copy()
         return found
 
     def codes(self, words: np.ndarray, size: int = SEED_WORDS) -> np.ndarray:
@@ -84,35 +91,49 @@ class Items:
             known &= part >= 0
         return np.where(known, code, -1)
 
-    def keep(self, places: dict[int, list[tuple[int, int]]]) -> None:
-        self.places, self.seeds = places, np.array(sorted(places), np.int64)
-
-    def hits(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The text's words as numbers, and where which seeds are."""
+    def candidates(self, text: str | None, least: float) -> Iterator[tuple[int, int, np.ndarray]]:
+        """(item, start, words from there) wherever an item can reach the score ``least``."""
         found = words_of(text)
         words = np.fromiter(map(self.numbers.get, found, repeat(-1)), np.int64, len(found))
-        at, seeds = [], []
-        for size in self.sizes:
+        hits = []
+        for size in np.unique(np.minimum(self.lengths, SEED_WORDS)).tolist():
             code = self.codes(words, size)
-            place = np.flatnonzero(code >= 0)
-            if len(self.seeds) and len(place):
-                near = np.minimum(np.searchsorted(self.seeds, code[place]), len(self.seeds) - 1)
-                place = place[self.seeds[near] == code[place]]
-                at.append(place)
-                seeds.append(code[place])
-        none = np.empty(0, np.int64)
-        return words, np.concatenate([none, *at]), np.concatenate([none, *seeds])
-
-    def keep_rare(self, counts: dict[int, int]) -> None:
-        """Keep of each item the seeds that are no more frequent than its median seed."""
-        own = defaultdict(list)
-        for seed, places in self.places.items():
-            for item, _ in places:
-                own[item].append(counts.get(seed, 0))
-        most = {item: sorted(n)[(len(n) - 1) // 2] for item, n in own.items()}
-        rare = {seed: [p for p in places if counts.get(seed, 0) <= most[p[0]]]
-                for seed, places in self.places.items()}
-        self.keep({seed: places for seed, places in rare.items() if places})
+            at = np.flatnonzero(code >= 0)
+            first, last = (np.searchsorted(self.seeds, code[at], side) for side in ("left", "right"))
+            item, offset = self.places[_ranges(first, last - first)].T
+            # Hits along one copy start near the same word and share a window.
+            step = (np.repeat(at, last - first) - offset) // (self.lengths[item] // 2 + 1)
+            hits.append(np.stack([item, step], axis=1))
+        met = np.concatenate(hits) if hits else np.empty((0, 2), np.int64)
+        if not len(met):
+            return
+        span = len(words) + int(self.lengths.max()) + 1  # steps are above -span and below span
+        item, step = np.divmod(np.unique(met[:, 0] * 2 * span + met[:, 1] + span), 2 * span)
+        half = self.lengths[item] // 2
+        start = np.maximum(0, (step - span) * (half + 1) - half)
+        end = np.minimum(len(words), start + 5 * self.lengths[item] // 2 + 2)
+        order = np.sort(words * (len(words) + 1) + np.arange(len(words)))  # by word, then place
+        for i in range(0, len(item), PLACES_AT_ONCE):
+            part = slice(i, i + PLACES_AT_ONCE)
+            enough = self._common(item[part], start[part], end[part], order) >= (
+                least * self.lengths[item[part]] - 1e-9)
+            for n in (np.flatnonzero(enough) + i).tolist():
+                yield int(item[n]), int(start[n]), words[start[n]:end[n]]
+
+    def _common(self, item: np.ndarray, start: np.ndarray, end: np.ndarray,
+                order: np.ndarray) -> np.ndarray:
+        """How many words each item shares with the text from ``start`` to ``end``."""
+        sizes = self.lengths[item]
+        word = np.concatenate([self.words[i] for i in item]) * (len(order) + 1)
+        again = np.concatenate([self.repeats[i] for i in item])
+        at = np.searchsorted(order, word + np.repeat(start, sizes)) + again
+        inside = order[np.minimum(at, len(order) - 1)] < word + np.repeat(end, sizes)
+        return np.add.reduceat(inside & (at < len(order)), np.cumsum(sizes) - sizes, dtype=np.int64)
+
+
+def _ranges(first: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The numbers from each ``first`` on, as many as ``counts`` says, one after the other."""
+    return np.arange(counts.sum()) + np.repeat(first - np.cumsum(counts) + counts, counts)
 
 
 def align(items: list[np.ndarray], windows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -139,19 +160,8 @@ def align(items: list[np.ndarray], windows: list[np.ndarray]) -> tuple[np.ndarra
 
 def _matches(texts: list[str | None], items: Items, least: float) -> list[list[dict]]:
     """For each text the items found in it, with score and place."""
-    candidates = []
-    for row, text in enumerate(texts):
-        words, at, seeds = items.hits(text)
-        met = set()
-        for place, seed in zip(at.tolist(), seeds.tolist()):
-            for item, offset in items.places[seed]:
-                size = len(items.words[item])
-                # Hits along one copy start near the same word and share a window.
-                met.add((item, (place - offset) // (size // 2 + 1)))
-        for item, step in met:
-            size = len(items.words[item])
-            start = max(0, step * (size // 2 + 1) - size // 2)
-            candidates.append((row, item, start, words[start:start + 5 * size // 2 + 2]))
+    candidates = [(row, *found) for row, text in enumerate(texts)
+                  for found in items.candidates(text, least)]
     candidates.sort(key=lambda x: len(x[3]))
     best: list[dict] = [{} for _ in texts]
     for i in range(0, len(candidates), PAIRS_AT_ONCE):
@@ -180,23 +190,11 @@ def find_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame,
     numbered = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
     for block in range(blocks):
         rows = benchmark.where(numbered == block).select("item_id", "text").collect()
-        items = Items.read(sorted(rows, key=repr))
-        every = spark.sparkContext.broadcast(items)
-
-        def count(batches: Iterator[pa.RecordBatch], every=every) -> Iterator[pa.RecordBatch]:
-            for batch in slices(batches, text_column):
-                hits = [every.value.hits(t.as_py())[2] for t in batch[text_column]]
-                seeds, n = np.unique(np.concatenate(hits), return_counts=True)
-                yield pa.record_batch([pa.array(seeds), pa.array(n)], names=["seed", "n"])
-
-        counted = (docs.select(text_column).mapInArrow(count, "seed long, n long")
-                   .groupBy("seed").agg(F.sum("n").alias("n")).collect())
-        items.keep_rare({r.seed: r.n for r in counted})
-        rare = spark.sparkContext.broadcast(items)
+        items = spark.sparkContext.broadcast(Items.read(sorted(rows, key=repr)))
 
-        def match(batches: Iterator[pa.RecordBatch], rare=rare) -> Iterator[pa.RecordBatch]:
+        def match(batches: Iterator[pa.RecordBatch], items=items) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches, text_column):
-                fresh = _matches(batch[text_column].to_pylist(), rare.value, least_score)
+                fresh = _matches(batch[text_column].to_pylist(), items.value, least_score)
                 leaks = [a + b for a, b in zip(batch["leaks"].to_pylist(), fresh)]
                 yield batch.set_column(batch.schema.get_field_index("leaks"), "leaks",
                                        pa.array(leaks, batch.schema.field("leaks").type))
