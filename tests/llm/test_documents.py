@@ -145,6 +145,16 @@ def test_languages(spark, docs, empty):
     assert unlabelled.where("lang_pred = 'und' and score = 0").count() == len(ROWS)
 
 
+def test_every_text_with_a_letter_has_a_language(spark):
+    labelled = spark.createDataFrame([("en", "a ship and a crew")] * 5 + [("de", "ein schiff q")],
+                                     "lang string, text string")
+    rows = spark.createDataFrame([(1, "A."), (2, "Q4 2019"), (3, "X1 Y2 " * 50), (4, "漢"), (5, "4 2019.")],
+                                 SCHEMA)
+    found = language.detect(spark, rows, language.learn(labelled)).collect()
+    assert {r.doc_id: (r.lang_pred, r.score) for r in found} == {
+        1: ("en", 1), 2: ("de", 1), 3: ("en", 1), 4: ("en", 1), 5: ("und", 0)}
+
+
 def test_scores_equal_a_plain_model(spark, docs, empty):
     rows = lm_scores.score(spark, docs.selectExpr("doc_id as id", "text"),
                            "case when id is null or id = 10 then 0 when id = 7 then 2 else 1 end").collect()

@@ -7,6 +7,10 @@ The set of languages starts with the best single one and takes another only
 when the likelihood gained exceeds a penalty that grows with the logarithm of
 the text's length, so a quotation must carry its weight to count.
 
+Texts without a learned trigram, such as codes ("Q4 2019"), are read again with
+everything but letters as white space, so that single letters count as words. If
+that gives no learned trigram either, the text gets the language learned from most.
+
 The model holds GRAM_SLOTS numbers per language and is sent to every task.
 
 Defined results: a text that is NULL or has no letter gets language ``und``,
@@ -40,9 +44,15 @@ _KEPT[128:] = np.arange(128, 256)
 _KEPT[[9, 10, 11, 12, 13, 32]] = 32
 
 
-def gram_counts(text: str) -> np.ndarray:
-    """How often each hashed trigram of letters and spaces occurs in a text."""
+def gram_counts(text: str, only_letters: bool = False) -> np.ndarray:
+    """How often each hashed trigram of letters and spaces occurs in a text.
+
+    Other characters end a trigram, or are taken as white space if ``only_letters``.
+    """
     codes = _KEPT[np.frombuffer(f" {text.lower()} ".encode(), np.uint8)]
+    if only_letters:
+        codes = np.where(codes > 0, codes, 32)
+        codes = codes[np.append(True, (codes[1:] != 32) | (codes[:-1] != 32))]
     first, second, third = codes[:-2], codes[1:-1], codes[2:]
     whole = (first > 0) & (second > 0) & (third > 0)
     grams = (first << 16 | second << 8 | third)[whole]
@@ -85,14 +95,21 @@ def _mixture(chances: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, float
     return shares, float(counts @ np.log(shares @ chances))
 
 
-def identify(text: str | None, chances: np.ndarray) -> list[tuple[int, float]]:
-    """(language number, share) of a text, largest share first; empty if undetermined."""
+def identify(text: str | None, chances: np.ndarray, unseen: np.ndarray) -> list[tuple[int, float]]:
+    """(language number, share) of a text, largest share first; empty if undetermined.
+
+    ``unseen`` has each language's chance of a trigram it was not learned with, as a
+    column; it is the lower, the more was learned.
+    """
     if not text or not len(chances) or not any(map(str.isalpha, text)):
         return []
-    counts = gram_counts(text)
-    seen = np.flatnonzero(counts)
-    if not len(seen):
-        return []
+    for only_letters in (False, True):
+        counts = gram_counts(text, only_letters)
+        seen = np.flatnonzero(counts)
+        if (chances[:, seen] > unseen).any():
+            break
+    else:
+        return [(int(unseen.argmin()), 1.0)]
     counts, chances = counts[seen].astype(float), chances[:, seen]
     alone = np.log(chances) @ counts
     chosen, shares, best = [int(alone.argmax())], np.ones(1), float(alone.max())
@@ -119,12 +136,12 @@ def detect(spark: SparkSession, docs: DataFrame, model: tuple[list[str], np.ndar
     added = StructType.fromDDL(
         "lang_pred string, score double, languages array<struct<lang: string, share: double>>")
     kept = docs.drop("lang_pred", "score", "languages")
-    sent = spark.sparkContext.broadcast(chances)
+    sent = spark.sparkContext.broadcast((chances, chances.min(axis=1, keepdims=True)))
     kind = pa.list_(pa.struct([("lang", pa.string()), ("share", pa.float64())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text_column):
-            found = [identify(t.as_py(), sent.value) for t in batch[text_column]]
+            found = [identify(t.as_py(), *sent.value) for t in batch[text_column]]
             columns = [pa.array([names[x[0][0]] if x else UNDETERMINED for x in found], pa.string()),
                        pa.array([min(1.0, x[0][1]) if x else 0.0 for x in found], pa.float64()),
                        pa.array([[{"lang": names[k], "share": s} for k, s in x] for x in found],
