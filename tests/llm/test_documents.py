@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
 from collections import Counter
 
@@ -91,6 +92,16 @@ def test_repeated_lines(spark, docs, empty):
     assert line_dedup.repeated_lines(spark, empty).count() == 0
 
 
+def test_lines_without_spaces_match_after_an_insertion(spark):
+    # Made-up characters and addresses; the second half of the rows has one character more.
+    draw = random.Random(1)
+    lines = ["".join(chr(draw.randrange(0x4E00, 0x9000)) for _ in range(120)) for _ in range(20)]
+    lines += ["https://" + "".join(draw.choices("abcdefghij/", k=112)) for _ in range(20)]
+    rows = list(enumerate(lines)) + [(i + 100, f"{t[:9]}x{t[9:]}") for i, t in enumerate(lines)]
+    found = line_dedup.repeated_lines(spark, spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: r.keep_id for r in found} == {i: i % 100 for i, _ in rows}
+
+
 def test_tokens_match_the_library(spark, docs, empty, vocabulary_file):
     library = Tokenizer.from_file(vocabulary_file)
     expected = [(i, library.encode(t or "", add_special_tokens=False).ids) for i, t in ROWS]
