@@ -6,6 +6,7 @@ import itertools
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tickerlake.operators import graph, headlines
 from tickerlake.session import work_folder
@@ -106,3 +107,15 @@ def test_near_duplicates_against_all_pairs(spark):
     for key, j in got.items():
         assert abs(j - expected[key]) < 1e-12
     assert ("AAA", "abc w1 w2", "abc w1 w2") not in got
+
+
+def test_headlines_of_one_bucket_are_linked_past_its_representative(spark, monkeypatch, tmp_path):
+    # Each headline is like its neighbours only; equal min-hashes put all in the same buckets.
+    monkeypatch.setattr(headlines, "min_hashes", lambda shingle_set, count: F.array_repeat(F.lit(1), count))
+    forms = spark.createDataFrame(
+        [(i * 7 % 20, [f"s{n}" for n in range(i, i + 12)]) for i in range(20)],
+        "node long, shingles array<string>")
+    rows = forms.selectExpr("node", "'' as news_id", "'' as canonical_url")
+    links = headlines.story_links(spark, rows, forms, str(tmp_path)).collect()
+    found = {frozenset((r.a, r.b)) for r in links}
+    assert found == {frozenset((i * 7 % 20, (i + 1) * 7 % 20)) for i in range(19)}

@@ -1,0 +1,67 @@
+"""Links between similar members of the same buckets.
+
+Every bucket has a leader, and all members are compared with it first. Then each
+member that is unlike its leader is compared with all others of the bucket but
+those it is already connected with, or can't be similar to: Jaccard distance
+(1 - similarity) obeys the triangle inequality, so two similar sets differ little
+in their similarity to the leader, and the smaller one has at least that share of
+the larger one's size. None of this loses a connection.
+
+The second step can grow with the square of a bucket whose members are unlike, so
+large buckets are dealt out in blocks of BLOCK_ROWS.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tickerlake.operators.components import connected_components
+from tickerlake.sources import sinks
+
+BLOCK_ROWS = 500
+ROUNDING = 1e-9
+
+
+def similar_members(spark: SparkSession, members: DataFrame, judge: Callable[[DataFrame], DataFrame],
+                    similarity: float, work: str) -> DataFrame:
+    """Links (a, b) that connect all ``members`` (bucket, key) of a bucket that are similar.
+
+    ``judge`` adds to pairs (key, other) their Jaccard similarity ``score``, whether
+    they are ``alike``, and the ``size`` of the key's own set.
+    """
+    leaders = members.groupBy("bucket").agg(F.min("key").alias("other"))
+    met = sinks.materialize(spark, members.join(leaders, "bucket").where("key <> other"),
+                            f"{work}/met")
+    first = sinks.materialize(spark, judge(met.select("key", "other").distinct()), f"{work}/first")
+    groups = connected_components(spark, _links(first), f"{work}/connected")
+    second = sinks.materialize(spark, judge(_unsettled(met, first, groups, similarity)),
+                               f"{work}/second")
+    return _links(first).union(_links(second))
+
+
+def _links(judged: DataFrame) -> DataFrame:
+    return judged.where("alike").select(F.col("key").alias("a"), F.col("other").alias("b"))
+
+
+def _unsettled(met: DataFrame, judged: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
+    """Distinct pairs (key, other) that are still to be compared."""
+    near = met.join(judged, ["key", "other"]).join(
+        groups.withColumnRenamed("node", "key"), "key", "left").select(
+        "bucket", "key", "alike", "score", "size", F.coalesce("component", "key").alias("component"))
+    failed = near.where(~F.col("alike"))
+    blocks = failed.groupBy("bucket").agg(
+        F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("blocks"))
+    one = failed.join(blocks, "bucket").withColumn(
+        "block", F.pmod(F.xxhash64("key"), "blocks").cast("int")).alias("one")
+    two = near.join(blocks, "bucket").withColumn(
+        "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).alias("two")
+    sizes = F.col("one.size"), F.col("two.size")
+    return (one.join(two, ["bucket", "block"])
+            .where(F.col("one.component") != F.col("two.component"))
+            .where(F.abs(F.col("one.score") - F.col("two.score")) <= 1 - similarity + ROUNDING)
+            .where(F.least(*sizes) >= similarity * F.greatest(*sizes) - ROUNDING)
+            .select(F.least("one.key", "two.key").alias("key"),
+                    F.greatest("one.key", "two.key").alias("other")).distinct())
