@@ -102,6 +102,15 @@ def test_lines_without_spaces_match_after_an_insertion(spark):
     assert {r.doc_id: r.keep_id for r in found} == {i: i % 100 for i, _ in rows}
 
 
+def test_lines_of_one_bucket_are_linked_past_its_leader(spark, monkeypatch):
+    # Each line is like its neighbours only, so no leader is like all of them.
+    monkeypatch.setattr(line_dedup, "_buckets", lambda rows: rows.selectExpr(
+        "key", "1L as bucket").distinct())
+    rows = [(i, " ".join(f"w{n * n % 997:03}" for n in range(i, i + 20))) for i in range(30)]
+    found = line_dedup.repeated_lines(spark, spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.keep_id for r in found} == {0}
+
+
 def test_tokens_match_the_library(spark, docs, empty, vocabulary_file):
     library = Tokenizer.from_file(vocabulary_file)
     expected = [(i, library.encode(t or "", add_special_tokens=False).ids) for i, t in ROWS]
