@@ -115,8 +115,8 @@ def principal_components(spark: SparkSession, spread: np.ndarray, wanted: int) -
     if not count:
         return Components(np.zeros((0, len(spread))), [])
     roots = spark.range(1, count + 1, numPartitions=count).toDF("number").mapInPandas(
-        find_roots, "number long, value string").orderBy("number").collect()
-    values = [Fraction(row["value"]) for row in roots]
+        find_roots, "number long, value string").collect()
+    values = [Fraction(row["value"]) for row in sorted(roots)]
     distinct = [(str(value), len(list(same))) for value, same in groupby(values)]
     frame = spark.createDataFrame(distinct, "value string, repeats int").repartition(len(distinct))
     found = {(row["value"], row["place"]): row["vector"] for row in frame.mapInPandas(
