@@ -130,6 +130,22 @@ def test_publishing_keeps_the_duplicate_summary(spark, sf0001):
         serving.publish_gold(spark, lake.root, "published_gold")
     assert same_rows(spark.table("published_gold.market_events_duplicates"),
                      audits.duplicate_summary(spark, sf0001))
+    report = {r.table_name: r for r in spark.table("published_gold.published_gold_report").collect()}
+    assert set(report) == {"market_events", "stock_analytics", "news_analytics"}
+    for name in ("stock_analytics", "news_analytics"):
+        assert tuple(report[name])[2:] == (None, None, 0)
+        assert report[name].row_count == spark.table(f"published_gold.{name}").count() > 0
+
+
+def test_serving_report_counts_repeated_keys(spark):
+    spark.sql("CREATE DATABASE IF NOT EXISTS repeated_keys")
+    for name, keys in serving.SERVING_KEYS.items():
+        rows = [("A", None, "x"), ("A", None, "x"), ("A", None, "x"), ("B", None, None),
+                ("B", None, None), ("C", None, "y")]
+        spark.createDataFrame(rows, "ticker string, event_time timestamp, news_id string").withColumn(
+            "event_date", F.to_date("event_time")).write.mode("overwrite").saveAsTable(f"repeated_keys.{name}")
+    report = serving.serving_report(spark, "repeated_keys").collect()
+    assert [tuple(r)[1:] for r in report] == [(6, 3, 3, 2)] * 3
 
 
 def test_rebuilt_month_equals_that_month_of_the_table(spark, sf0001):

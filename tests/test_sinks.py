@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import shutil
 import uuid
@@ -83,6 +84,33 @@ def test_reload_is_not_additive_and_bad_values_keep_previous_rows(spark):
     assert [tuple(r) for r in spark.table(name).collect()] == [("A", 1, 2026, 3)]
 
 
+def test_a_load_that_fails_half_way_keeps_the_previous_rows(spark, monkeypatch):
+    source = _gold_folder(spark, [(str(n), n, 2026, 3) for n in range(40)],
+                          "ticker string, n int, year int, month int")
+    name = f"reload_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE TABLE {name} (ticker string, n bigint, year int, month int) "
+              f"USING parquet LOCATION '{work_folder(spark, 'serving')}'")
+    reload_table(spark, source, name, work_folder(spark, "version"))
+    before = spark.table(name)
+    # One file of a larger load can't be read: other tasks have written theirs by then.
+    larger = work_folder(spark, "gold")
+    spark.range(200).selectExpr("string(id) ticker", "int(id) n", "2026 year", "3 month").repartition(
+        8).write.partitionBy("year", "month").parquet(larger)
+    broken = sorted(glob.glob(f"{_local(larger)}/year=2026/month=3/*.parquet"))[-1]
+    content = open(broken, "rb").read()
+    with open(broken, "wb") as file:
+        file.write(content[:4] + bytes(len(content) - 300) + content[-296:])
+    with pytest.raises(Exception):
+        reload_table(spark, larger, name, work_folder(spark, "version"))
+    assert sorted(spark.table(name).select("n").toPandas()["n"]) == list(range(40))
+    # Stopped after the rows are written, before the table switches to them.
+    monkeypatch.setattr(sinks, "switch_table", lambda *_: (_ for _ in ()).throw(KeyboardInterrupt()))
+    with pytest.raises(KeyboardInterrupt):
+        reload_table(spark, source, name, work_folder(spark, "version"))
+    monkeypatch.undo()
+    assert spark.table(name).count() == before.count() == 40
+
+
 def test_headline_csv_export_is_parsed_and_cleaned(spark, tmp_path):
     # A made-up export: unnamed index column, padded header, quoted commas,
     # doubled quotes and an embedded newline.

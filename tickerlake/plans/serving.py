@@ -3,21 +3,22 @@
 A load reads only the ``*.parquet`` files of a gold folder (partition values
 ``year`` and ``month`` come from folder names), matches columns to the serving
 table by name regardless of case or order, casts every value to the target
-type with ANSI rules, and writes the cast rows to a staging folder first. Only
-a fully staged load touches the serving table, so a value that cannot be cast
-fails the load and leaves the previous rows in place. A reload replaces the
-table's rows (never appends), so publishing twice gives the same counts.
+type with ANSI rules, and writes the cast rows to a new folder. Only a complete
+load switches the serving table to that folder, so a load that fails at any
+point leaves the previous rows in place. A reload replaces the table's rows
+(never appends), so publishing twice gives the same counts. Folders of earlier
+loads stay until the store's own retention removes them.
 """
 
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickerlake.operators import audit
 from tickerlake.plans import jobs, layers
 from tickerlake.plans.queries import silver_stocks_plan
 from tickerlake.schemas import STOCK_ANALYTICS_COLUMNS
@@ -29,6 +30,12 @@ SERVING_TABLES = [
     ("stock_analytics", "stock_analytics"),
     ("news_analytics", "news_analytics"),
 ]
+SERVING_KEYS = {
+    "market_events": ["ticker", "event_time", "news_id"],
+    "stock_analytics": ["ticker", "event_time"],
+    "news_analytics": ["ticker", "event_date"],
+}
+REPORT = "published_gold_report"
 
 
 def create_serving_table(spark: SparkSession, table: str, schema: StructType, location: str,
@@ -40,31 +47,46 @@ def create_serving_table(spark: SparkSession, table: str, schema: StructType, lo
 
 
 def publish_gold(spark: SparkSession, lake_root: str, database: str) -> DataFrame:
-    """Reload the three serving tables from a lake's gold folders.
+    """Reload the three serving tables from a lake's gold folders, and report on them.
 
-    Returns (table_name, row_count) per table after the load. The duplicate
-    summary of the new market_events stays readable in the table
-    ``market_events_duplicates`` beside them.
+    The report (see ``serving_report``) stays readable as the table
+    ``published_gold_report`` beside them, its part on market events also as the view
+    ``market_events_duplicates``.
     """
     lake = jobs.Lake(lake_root)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    counts = []
     for name, attr in SERVING_TABLES:
         source = getattr(lake, attr)
-        table = f"{database}.{name}"
-        schema = sinks.read_committed(spark, source).schema
-        create_serving_table(spark, table, schema, f"{lake_root}/serving/{name}")
-        sinks.reload_table(spark, source, table, f"{lake_root}/staging/{name}-{uuid.uuid4().hex}")
-        counts.append((name, spark.table(table).count()))
-    serving_duplicate_checks(spark, database).write.mode("overwrite").saveAsTable(
-        f"{database}.market_events_duplicates")
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
-
-
-def serving_duplicate_checks(spark: SparkSession, database: str) -> DataFrame:
-    """The duplicate summary of the published market_events table."""
-    events = spark.table(f"{database}.market_events")
-    return audit.duplicate_summary(audit.duplicate_event_groups(events))
+        create_serving_table(spark, f"{database}.{name}", sinks.read_committed(spark, source).schema,
+                             f"{lake_root}/serving/{name}")
+        sinks.reload_table(spark, source, f"{database}.{name}",
+                           f"{lake_root}/serving/{name}-{uuid.uuid4().hex}")
+    version = f"{lake_root}/serving/{REPORT}-{uuid.uuid4().hex}"
+    report = sinks.materialize(spark, serving_report(spark, database), version)
+    create_serving_table(spark, f"{database}.{REPORT}", report.schema, version)
+    sinks.switch_table(spark, f"{database}.{REPORT}", version)
+    spark.sql(f"CREATE OR REPLACE VIEW {database}.market_events_duplicates AS "
+              f"SELECT max_duplicates, duplicate_rows, duplicate_groups FROM {database}.{REPORT} "
+              "WHERE table_name = 'market_events'")
+    return spark.table(f"{database}.{REPORT}")
+
+
+def serving_report(spark: SparkSession, database: str) -> DataFrame:
+    """Rows of each serving table, and how many share their key with others.
+
+    A duplicate group is a key held by several rows; NULL equals NULL. ``duplicate_rows``
+    counts those beyond the first of each group. Without groups it is NULL, as is
+    ``max_duplicates``, the size of the largest group.
+    """
+    reports = []
+    for name, keys in SERVING_KEYS.items():
+        groups = spark.table(f"{database}.{name}").groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+        repeated = F.when(F.col("n") > 1, F.col("n"))
+        reports.append(groups.agg(
+            F.lit(name).alias("table_name"), F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"),
+            F.max(repeated).alias("max_duplicates"), F.sum(repeated - 1).alias("duplicate_rows"),
+            F.count(repeated).alias("duplicate_groups")))
+    return reduce(DataFrame.unionByName, reports).coalesce(1)
 
 
 def _gold_lake(spark: SparkSession, folder: str) -> jobs.Lake:
@@ -81,7 +103,12 @@ def _database_name() -> str:
 def publish_gold_query(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the gold tables of a full refresh; rows per serving table."""
     lake = _gold_lake(spark, folder)
-    return publish_gold(spark, lake.root, _database_name())
+    return publish_gold(spark, lake.root, _database_name()).select("table_name", "row_count")
+
+
+def published_gold_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the gold tables of a full refresh; the stored report on them."""
+    return publish_gold(spark, _gold_lake(spark, folder).root, _database_name())
 
 
 def load_by_name(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,17 +139,11 @@ def reload_serving_table(spark: SparkSession, folder: str) -> DataFrame:
     create_serving_table(spark, table, schema, f"{lake.root}/serving/news_analytics")
     for attempt in range(2):
         sinks.reload_table(spark, lake.news_analytics, table,
-                           f"{lake.root}/staging/news_analytics-{attempt}")
+                           f"{lake.root}/serving/news_analytics-{attempt}")
     return spark.table(table).select("ticker", "event_date", "news_count", "unique_providers",
                                      "year", "month")
 
 
-def table_counts(spark: SparkSession, database: str) -> DataFrame:
-    """Row counts of the serving tables of a database."""
-    return audit.table_row_counts({name: spark.table(f"{database}.{name}")
-                                   for name, _ in SERVING_TABLES})
-
-
 def rebuild_month(spark: SparkSession, root: str, stocks_plan: DataFrame, year: int,
                   month: int) -> DataFrame:
     """Recompute one month of stock analytics and replace only that partition.

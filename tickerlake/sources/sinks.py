@@ -144,15 +144,24 @@ def load_by_name(spark: SparkSession, source_root: str, table: str, staging_path
     staged.write.insertInto(table, overwrite=False)
 
 
-def reload_table(spark: SparkSession, source_root: str, table: str, staging_path: str) -> None:
+def switch_table(spark: SparkSession, table: str, folder: str) -> None:
+    """Let a catalog table read ``folder`` from now on: one change in the catalog.
+
+    The folder it read before stays as it is, so queries that still read it finish.
+    """
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+    spark.catalog.refreshTable(table)
+
+
+def reload_table(spark: SparkSession, source_root: str, table: str, version_path: str) -> None:
     """Replace a catalog table's rows with a fresh load of a table folder.
 
-    Rows are staged and cast first; only a fully staged load replaces the
-    target, so a bad value leaves the previous rows in place.
+    The cast rows are written to ``version_path``, a new folder, and only when all are
+    there does the table switch to it. A load that fails at any point, or is stopped,
+    leaves the previous rows in place.
     """
-    target = spark.table(table).schema
-    staged = stage_load(spark, source_root, target, staging_path)
-    staged.write.insertInto(table, overwrite=True)
+    stage_load(spark, source_root, spark.table(table).schema, version_path)
+    switch_table(spark, table, version_path)
 
 
 def read_partitioned(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
