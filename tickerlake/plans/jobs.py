@@ -26,13 +26,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.operators import conform
-from tickerlake.plans import layers
+from tickerlake.operators.dedupe import dedupe_news
+from tickerlake.plans import incremental, layers
 from tickerlake.schemas import (
-    struct_of,
-    MARKET_EVENTS_COLUMNS, NEWS_ANALYTICS_COLUMNS, SILVER_NEWS_COLUMNS, SILVER_STOCKS_COLUMNS,
-    STOCK_ANALYTICS_COLUMNS,
+    MARKET_EVENTS, NEWS_ANALYTICS, SILVER_NEWS, SILVER_STOCKS, STOCK_ANALYTICS, struct_of,
 )
-from tickerlake.sources import sinks
+from tickerlake.sources import months, sinks
 
 
 BRONZE_STOCKS_SCHEMA = struct_of(
@@ -129,38 +128,34 @@ def read_clean_headlines(spark: SparkSession, lake: Lake) -> DataFrame:
 
 
 def read_silver_stocks(spark: SparkSession, lake: Lake) -> DataFrame:
-    return sinks.read_partitioned(spark, lake.silver_stocks, SILVER_STOCKS_COLUMNS)
+    return months.read_table(spark, lake.silver_stocks, SILVER_STOCKS)
 
 
 def read_silver_news(spark: SparkSession, lake: Lake) -> DataFrame:
-    return sinks.read_partitioned(spark, lake.silver_news, SILVER_NEWS_COLUMNS)
+    return months.read_table(spark, lake.silver_news, SILVER_NEWS)
 
 
 def read_market_events(spark: SparkSession, lake: Lake) -> DataFrame:
-    return sinks.read_partitioned(spark, lake.market_events, MARKET_EVENTS_COLUMNS)
+    return months.read_table(spark, lake.market_events, MARKET_EVENTS)
 
 
 def read_stock_analytics(spark: SparkSession, lake: Lake) -> DataFrame:
-    return sinks.read_partitioned(spark, lake.stock_analytics, STOCK_ANALYTICS_COLUMNS)
+    return months.read_table(spark, lake.stock_analytics, STOCK_ANALYTICS)
 
 
 def read_news_analytics(spark: SparkSession, lake: Lake) -> DataFrame:
-    return sinks.read_partitioned(spark, lake.news_analytics, NEWS_ANALYTICS_COLUMNS)
+    return months.read_table(spark, lake.news_analytics, NEWS_ANALYTICS)
 
 
 # ---------------------------------------------------------------- writers
 
-def write_bronze_stocks(quote_landings: DataFrame, lake: Lake, run_date: str | None = None) -> None:
-    """Snapshot the current landing of each run date (or of ``run_date`` only)."""
-    if run_date is not None:
-        quote_landings = quote_landings.where(F.col("run_date") == run_date)
+def write_bronze_stocks(quote_landings: DataFrame, lake: Lake) -> None:
+    """Snapshot the current landing of each run date in ``quote_landings``."""
     sinks.write_snapshots(layers.bronze_stocks(quote_landings), lake.bronze_stocks, "date")
 
 
-def write_bronze_news(news_landings: DataFrame, lake: Lake, run_date: str | None = None) -> None:
-    """Snapshot the current live news landing of each run date (or of one)."""
-    if run_date is not None:
-        news_landings = news_landings.where(F.col("scraped_date") == run_date)
+def write_bronze_news(news_landings: DataFrame, lake: Lake) -> None:
+    """Snapshot the current live news landing of each run date in ``news_landings``."""
     sinks.write_snapshots(layers.bronze_news(news_landings), lake.bronze_news, "date")
 
 
@@ -176,17 +171,38 @@ def write_bronze_headlines(spark: SparkSession, lake: Lake,
     sinks.write_parquet(layers.bronze_headlines(headlines, ingested_at), lake.bronze_headlines)
 
 
+def write_months(spark: SparkSession, rows: DataFrame, root: str, cluster_by: tuple[str, ...],
+                 ) -> None:
+    """Replace a whole year/month table of the lake."""
+    sinks.write_partitioned(rows, root, cluster_by)
+    months.forget_months(spark, root)
+
+
 def write_silver_stocks(spark: SparkSession, lake: Lake, drop_nan: bool = False) -> None:
     """Rebuild silver prices from every bronze snapshot."""
-    sinks.write_partitioned(layers.silver_stocks(read_bronze_stocks(spark, lake), drop_nan),
-                            lake.silver_stocks, STOCK_CLUSTER)
+    write_months(spark, layers.silver_stocks(read_bronze_stocks(spark, lake), drop_nan),
+                 lake.silver_stocks, STOCK_CLUSTER)
+
+
+def silver_news_rows(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Silver news of every live snapshot and the stamped archive, as it is stored.
+
+    Rows keep their run date, by which a daily run replaces those without an id.
+    """
+    live = incremental.live_valid_news(read_bronze_news(spark, lake))
+    archive = incremental.archive_valid_news(
+        sinks.read_committed(spark, lake.bronze_headlines, BRONZE_HEADLINES_SCHEMA))
+    return dedupe_news(archive.unionByName(live), incremental.NEWS_STORED.names)
 
 
 def write_silver_news(spark: SparkSession, lake: Lake) -> None:
     """Rebuild silver news from every live snapshot and the stamped archive."""
-    live = read_bronze_news(spark, lake)
-    archive = sinks.read_committed(spark, lake.bronze_headlines, BRONZE_HEADLINES_SCHEMA)
-    sinks.write_partitioned(layers.silver_news(live, archive), lake.silver_news, NEWS_CLUSTER)
+    write_months(spark, silver_news_rows(spark, lake), lake.silver_news, NEWS_CLUSTER)
+
+
+def write_news_analytics(spark: SparkSession, rows: DataFrame, lake: Lake) -> None:
+    sinks.write_compacted(rows, lake.news_analytics, max_files=4)
+    months.forget_months(spark, lake.news_analytics)
 
 
 def write_gold(spark: SparkSession, lake: Lake) -> None:
@@ -194,12 +210,11 @@ def write_gold(spark: SparkSession, lake: Lake) -> None:
     stocks = read_silver_stocks(spark, lake)
     news = read_silver_news(spark, lake)
     writes = [
-        lambda: sinks.write_partitioned(layers.market_events(stocks, news), lake.market_events,
-                                        EVENT_CLUSTER),
-        lambda: sinks.write_partitioned(layers.stock_analytics(stocks), lake.stock_analytics,
-                                        EVENT_CLUSTER),
-        lambda: sinks.write_compacted(layers.news_analytics(news), lake.news_analytics,
-                                      max_files=4),
+        lambda: write_months(spark, layers.market_events(stocks, news), lake.market_events,
+                             EVENT_CLUSTER),
+        lambda: write_months(spark, layers.stock_analytics(stocks), lake.stock_analytics,
+                             EVENT_CLUSTER),
+        lambda: write_news_analytics(spark, layers.news_analytics(news), lake),
     ]
     # The three tables depend only on silver, so they are written concurrently.
     with ThreadPoolExecutor(max_workers=len(writes)) as pool:
@@ -219,8 +234,8 @@ def build_gold(spark: SparkSession, root: str, quote_landings: DataFrame,
     stocks = layers.silver_stocks(layers.bronze_stocks(quote_landings))
     news = layers.silver_news(layers.bronze_news(news_landings),
                               conform.clean_headlines(headline_archive))
-    sinks.write_partitioned(stocks, lake.silver_stocks, STOCK_CLUSTER)
-    sinks.write_partitioned(news, lake.silver_news, NEWS_CLUSTER)
+    write_months(spark, stocks, lake.silver_stocks, STOCK_CLUSTER)
+    write_months(spark, news, lake.silver_news, NEWS_CLUSTER)
     write_gold(spark, lake)
     return lake
 
@@ -240,35 +255,28 @@ def backfill_headline_archive(spark: SparkSession, root: str, archive: DataFrame
     write_clean_headlines(archive, lake)
     write_bronze_headlines(spark, lake, ingested_at)
     stamped = sinks.read_committed(spark, lake.bronze_headlines, BRONZE_HEADLINES_SCHEMA)
-    sinks.write_partitioned(layers.silver_news(layers.bronze_news(news_landings), stamped),
-                            lake.silver_news, NEWS_CLUSTER)
+    write_months(spark, layers.silver_news(layers.bronze_news(news_landings), stamped),
+                 lake.silver_news, NEWS_CLUSTER)
     return read_silver_news(spark, lake)
 
 
-def table_count(spark: SparkSession, root: str) -> int:
-    """Rows a table holds (Parquet footers only; no column is read)."""
-    return sinks.read_committed(spark, root, require_marker=False).count()
-
-
 def refresh_all(spark: SparkSession, root: str, quote_landings: DataFrame,
                 news_landings: DataFrame, headline_archive: DataFrame,
-                run_date: str | None = None,
                 archive_ingested_at: dt.datetime = conform.ARCHIVE_INGESTED_AT) -> DataFrame:
     """Take the landed feeds through bronze and silver to the three gold tables.
 
-    ``run_date`` limits the bronze step to one day's landings (a daily run);
-    None snapshots every run date (a backfill). Ingestion times come from the
-    landing times in the data, never from the clock. Returns one row per
-    written table with the rows it holds.
+    Rebuilds every table from all landings; ``daily.refresh_run_date`` adds a single
+    day. Ingestion times come from the landing times in the data, never from the clock.
+    Returns one row per written table with the rows it holds.
     """
     lake = Lake(root)
 
     def stock_branch() -> None:
-        write_bronze_stocks(quote_landings, lake, run_date)
+        write_bronze_stocks(quote_landings, lake)
         write_silver_stocks(spark, lake)
 
     def news_branch() -> None:
-        write_bronze_news(news_landings, lake, run_date)
+        write_bronze_news(news_landings, lake)
         write_clean_headlines(headline_archive, lake)
         write_bronze_headlines(spark, lake, archive_ingested_at)
         write_silver_news(spark, lake)
@@ -282,16 +290,19 @@ def refresh_all(spark: SparkSession, root: str, quote_landings: DataFrame,
     return refresh_report(spark, lake)
 
 
-REFRESH_TABLES = [
-    ("bronze_stocks", "bronze_stocks"), ("bronze_news", "bronze_news"),
-    ("bronze_headlines", "bronze_headlines"), ("silver_stocks", "silver_stocks"),
-    ("silver_news", "silver_news"), ("market_events", "market_events"),
-    ("stock_analytics", "stock_analytics"), ("news_analytics", "news_analytics"),
-]
+def read_bronze_headlines(spark: SparkSession, lake: Lake) -> DataFrame:
+    return sinks.read_committed(spark, lake.bronze_headlines, BRONZE_HEADLINES_SCHEMA)
+
+
+REFRESH_TABLES = {
+    "bronze_stocks": read_bronze_stocks, "bronze_news": read_bronze_news,
+    "bronze_headlines": read_bronze_headlines, "silver_stocks": read_silver_stocks,
+    "silver_news": read_silver_news, "market_events": read_market_events,
+    "stock_analytics": read_stock_analytics, "news_analytics": read_news_analytics,
+}
 
 
 def refresh_report(spark: SparkSession, lake: Lake) -> DataFrame:
-    """(table_name, row_count) for every table of the refresh."""
-    rows = [(name, table_count(spark, getattr(lake, attr))) for name, attr in REFRESH_TABLES]
+    """(table_name, row_count) for every table of the refresh (no column is read)."""
+    rows = [(name, read(spark, lake).count()) for name, read in REFRESH_TABLES.items()]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
-

@@ -131,3 +131,20 @@ SILVER_NEWS = struct_of(
     "ticker string, title string, summary string, event_time timestamp, provider string, "
     "news_id string, canonical_url string, thumbnail string, source_system string, "
     "ingestion_timestamp timestamp, year int, month int, day int")
+SILVER_STOCKS = struct_of(
+    "ticker string, event_time timestamp, open_price double, high_price double, "
+    "low_price double, close_price double, volume double, dividends double, "
+    "stock_splits double, ingestion_timestamp timestamp, source_system string, "
+    "event_date date, year int, month int, day int")
+MARKET_EVENTS = struct_of(
+    "ticker string, event_time timestamp, open_price double, close_price double, "
+    "high_price double, low_price double, volume double, title string, summary string, "
+    "provider string, news_id string, canonical_url string, year int, month int, "
+    "price_change double, price_change_percent double")
+STOCK_ANALYTICS = struct_of(
+    "ticker string, event_time timestamp, open_price double, close_price double, "
+    "high_price double, low_price double, volume double, price_change double, "
+    "price_change_percent double, trading_range double, day_status string, year int, month int")
+NEWS_ANALYTICS = struct_of(
+    "ticker string, event_date date, news_count bigint, unique_providers bigint, "
+    "year int, month int")

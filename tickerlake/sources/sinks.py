@@ -181,14 +181,14 @@ def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def _write_note(spark: SparkSession, path: str, content: object) -> None:
+def write_note(spark: SparkSession, path: str, content: object) -> None:
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     stream = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(target, True)
     stream.write(bytearray(json.dumps(content).encode()))
     stream.close()
 
 
-def _read_note(spark: SparkSession, path: str) -> object:
+def read_note(spark: SparkSession, path: str) -> object:
     """The content of a note; None if there is none or its writing was stopped."""
     if not _path_exists(spark, path):
         return None
@@ -231,11 +231,11 @@ def finish_swap(spark: SparkSession, root: str) -> None:
     Call it before reading a table whose partitions are about to be replaced.
     """
     note = f"{root.rstrip('/')}_swap"
-    pending = _read_note(spark, note)
+    pending = read_note(spark, note)
     if pending:
         _swap_in(spark, root, pending["staged"], pending["columns"],
                  set(map(tuple, pending["touched"])))
-        _write_note(spark, note, None)
+        write_note(spark, note, None)
 
 
 def replace_partition_set(spark: SparkSession, root: str, rows: DataFrame,
@@ -251,7 +251,7 @@ def replace_partition_set(spark: SparkSession, root: str, rows: DataFrame,
     finish_swap(spark, root)
     staged_path = f"{staging}/rows"
     materialize(spark, rows, staged_path)
-    _write_note(spark, f"{root.rstrip('/')}_swap", {
+    write_note(spark, f"{root.rstrip('/')}_swap", {
         "staged": staged_path, "columns": list(partition_cols), "touched": sorted(touched)})
     finish_swap(spark, root)
 
@@ -265,6 +265,6 @@ def replace_months(spark: SparkSession, root: str, rows: DataFrame,
 def remember_months(spark: SparkSession, path: str, months: set[tuple[int, int]],
                     ) -> set[tuple[int, int]]:
     """Add ``months`` to those noted at ``path``, which outlive a stop; returns all."""
-    known = months | set(map(tuple, _read_note(spark, path) or []))
-    _write_note(spark, path, sorted(known))
+    known = months | set(map(tuple, read_note(spark, path) or []))
+    write_note(spark, path, sorted(known))
     return known
