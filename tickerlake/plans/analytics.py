@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.operators import analytics, approx, conform
+from tickerlake.operators import analytics, approx, conform, features, history, mentions
 from tickerlake.plans import layers
 from tickerlake.plans.queries import (
     bronze_live_news, bronze_quotes, live_silver_news_plan, news_analytics_plan,
     silver_news_plan, silver_stocks_plan, stock_analytics_plan,
 )
-from tickerlake.sources import Feeds
+from tickerlake.session import work_folder
+from tickerlake.sources import Feeds, sinks
 
 
 def _valid_live_news(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,3 +151,43 @@ def approx_monthly_distinct_articles(spark: SparkSession, folder: str) -> DataFr
 def sample_headlines_per_ticker(spark: SparkSession, folder: str, seed: int = 7) -> DataFrame:
     """Up to fifty silver news rows per ticker, drawn at random from a seed."""
     return approx.sample_per_ticker(silver_news_plan(spark, folder), 50, seed)
+
+
+def trailing_price_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Return, 20-bar average and volatility, and drawdown of every bar."""
+    return features.trailing_price_features(split_adjusted_closes(spark, folder))
+
+
+def news_spike_event_study(spark: SparkSession, folder: str) -> DataFrame:
+    """Average moves from five bars before to five bars after days of unusually heavy news."""
+    return features.moves_around_events(trailing_price_features(spark, folder),
+                                        news_count_anomalies(spark, folder))
+
+
+def ticker_month_news_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ticker and month, the share of trading days with a live article."""
+    live = layers.silver_news(bronze_live_news(spark, folder), None, ("ticker", "news_id"))
+    return features.monthly_news_coverage(silver_stocks_plan(spark, folder), live)
+
+
+def headline_company_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every watchlist company that a silver headline names."""
+    titles = silver_news_plan(spark, folder).select("ticker", "news_id", "title", "event_time")
+    # Read twice: to find each name's rarest word, and to look the names up.
+    stored = sinks.materialize(spark, titles, work_folder(spark, "titles"))
+    return mentions.company_mentions(stored, Feeds(spark, folder).watchlist)
+
+
+def bar_version_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each bar, with the time span in which it was current."""
+    landings = Feeds(spark, folder).quote_landings
+    quotes = conform.valid_quotes(conform.normalize_quotes(landings))
+    return history.bar_versions(quotes, landings)
+
+
+def silver_news_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each live article, stored as a table of its own."""
+    rows = conform.valid_news(conform.live_news_rows(
+        Feeds(spark, folder).news_landings, keep=("scraped_date", "landed_at")))
+    stored = sinks.materialize(spark, history.article_versions(rows), work_folder(spark, "news_history"))
+    return history.describe_article_versions(stored)

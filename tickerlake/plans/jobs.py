@@ -31,7 +31,7 @@ from tickerlake.plans import incremental, layers
 from tickerlake.schemas import (
     MARKET_EVENTS, NEWS_ANALYTICS, SILVER_NEWS, SILVER_STOCKS, STOCK_ANALYTICS, struct_of,
 )
-from tickerlake.sources import months, sinks
+from tickerlake.sources import months, parse_keyed_quotes, scan_headlines_csv, sinks
 
 
 BRONZE_STOCKS_SCHEMA = struct_of(
@@ -159,6 +159,33 @@ def write_bronze_news(news_landings: DataFrame, lake: Lake) -> None:
     sinks.write_snapshots(layers.bronze_news(news_landings), lake.bronze_news, "date")
 
 
+def import_headlines(spark: SparkSession, csv_path: str, root: str) -> DataFrame:
+    """Import the headline export (CSV) as a typed raw table at ``root``, replacing it.
+
+    Header names count after trimming and lower-casing; the first column, without a name,
+    is the row number. Only an empty field is NULL; all other text stays as it is. A
+    missing export raises an error.
+    """
+    rows = conform.normalize_headers(scan_headlines_csv(spark, csv_path))
+    rows = rows.select(F.col(rows.columns[0]).cast("bigint").alias("row_no"), "title", "date", "stock")
+    return sinks.materialize(spark, rows, root)
+
+
+def backfill_keyed_quotes(spark: SparkSession, root: str, quote_landings: DataFrame,
+                          keyed_files: DataFrame) -> DataFrame:
+    """Stamp the bars of keyed quote files as bronze, and rebuild silver prices with them.
+
+    Every file counts, whatever else was landed for its run date.
+    """
+    lake = Lake(root)
+    keyed = parse_keyed_quotes(keyed_files).drop("file_id")
+    stamped = conform.stamp_lineage(keyed, conform.LIVE_SOURCE, F.col("landed_at"))
+    bronze = sinks.materialize(spark, stamped, lake.path("bronze/keyed_stocks"))
+    landed = layers.bronze_stocks(quote_landings).select(*bronze.columns)
+    write_months(spark, layers.silver_stocks(landed.unionByName(bronze)), lake.silver_stocks, STOCK_CLUSTER)
+    return read_silver_stocks(spark, lake)
+
+
 def write_clean_headlines(archive: DataFrame, lake: Lake) -> None:
     """Clean the headline archive into one Parquet table, replacing it."""
     sinks.write_parquet(conform.clean_headlines(archive), lake.clean_headlines)

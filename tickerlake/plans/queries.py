@@ -163,3 +163,10 @@ def backfill_headline_archive(spark: SparkSession, folder: str) -> DataFrame:
     feeds = Feeds(spark, folder)
     return jobs.backfill_headline_archive(spark, work_folder(spark, "backfill"),
                                           feeds.headline_archive, feeds.news_landings)
+
+
+def backfill_keyed_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver prices from the landings and the quote files in the ticker-keyed layout."""
+    feeds = Feeds(spark, folder)
+    return jobs.backfill_keyed_quotes(spark, work_folder(spark, "keyed_backfill"),
+                                      feeds.quote_landings, feeds.keyed_quote_files)
