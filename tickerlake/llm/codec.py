@@ -7,8 +7,7 @@ executor and that its workers map into memory. Encoding looks each word up
 there; whatever the lexicon lacks is merged exactly (see ``bpe``), so its size
 decides only the speed.
 
-Workers remember what they have met in a cache of at most KNOWN_CHUNKS entries,
-emptied when full.
+Workers remember what they have met in a cache of about KNOWN_BYTES, emptied when full.
 
 Defined results: a NULL text is encoded as empty, into no ids, and decodes to an
 empty text; repeated rows and NULL ids are returned as they are.
@@ -19,7 +18,7 @@ from __future__ import annotations
 import io
 import os
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -35,8 +34,11 @@ from tickerlake.llm.tables import read_table, slices
 from tickerlake.session import work_folder
 from tickerlake.sources import sinks
 
+Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 LEXICON_SHARE = 1e-6
-KNOWN_CHUNKS = 500_000
+KNOWN_BYTES = 100_000_000
+ENTRY_BYTES = 200  # what a short word takes in a cache besides its text and ids
 
 
 def frequent_words(docs: DataFrame, splitter: Splitter, share: float = LEXICON_SHARE,
@@ -57,7 +59,7 @@ def frequent_words(docs: DataFrame, splitter: Splitter, share: float = LEXICON_S
         for batch in slices(batches, text_column):
             for text in batch[text_column]:
                 counts.update(splitter.chunks(text.as_py() or ""))
-            if len(counts) > KNOWN_CHUNKS:
+            if sum(map(len, counts)) + ENTRY_BYTES * len(counts) > KNOWN_BYTES:
                 yield flushed()
         yield flushed()
 
@@ -106,10 +108,10 @@ def _merged(words: list[str], splitter: Splitter, vocabulary: Vocabulary) -> lis
             for a, b in zip([0, *ends], ends)]
 
 
-def encode(spark: SparkSession, docs: DataFrame, vocabulary: Vocabulary,
-           text_column: str = "text", lexicon_share: float = LEXICON_SHARE) -> DataFrame:
-    """``docs`` with ``ids``, the token ids of the text; a column of this name is replaced."""
-    kept = docs.drop("ids")
+def _encoder(docs: DataFrame, vocabulary: Vocabulary, text_column: str, lexicon_share: float,
+             ) -> Step:
+    """Adds ``ids`` to Arrow batches of ``docs``."""
+    spark = docs.sparkSession
     sent = spark.sparkContext.broadcast(vocabulary)
     name = share_lexicon(spark, frequent_words(docs, Splitter(vocabulary), lexicon_share,
                                                 text_column), vocabulary)
@@ -118,14 +120,18 @@ def encode(spark: SparkSession, docs: DataFrame, vocabulary: Vocabulary,
         vocabulary, lexicon = sent.value, _mapped(name)
         splitter = Splitter(vocabulary)
         known: dict[str, bytes] = {}
+        held = 0
         for batch in slices(batches, text_column):
             chunks = [splitter.chunks(t.as_py() or "") for t in batch[text_column]]
-            if len(known) > KNOWN_CHUNKS:
+            if held > KNOWN_BYTES:
                 known.clear()
+                held = 0
             fresh = list(set().union(*chunks).difference(known))
-            numbers = lexicon.find([w.encode() for w in fresh]).tolist()
-            known.update((w, lexicon.ids(n)) for w, n in zip(fresh, numbers) if n >= 0)
-            unseen = [w for w, n in zip(fresh, numbers) if n < 0]
+            numbers = lexicon.find([w.encode() for w in fresh])
+            held += ENTRY_BYTES * len(fresh) + 2 * sum(map(len, fresh))
+            listed = [w for w, n in zip(fresh, numbers.tolist()) if n >= 0]
+            known.update(zip(listed, lexicon.ids(numbers[numbers >= 0])))
+            unseen = [w for w, n in zip(fresh, numbers.tolist()) if n < 0]
             known.update(zip(unseen, _merged(unseen, splitter, vocabulary)))
             rows = [b"".join(map(known.__getitem__, c)) for c in chunks]
             offsets = np.cumsum([0, *(len(r) // 4 for r in rows)], dtype=np.int32)
@@ -134,15 +140,11 @@ def encode(spark: SparkSession, docs: DataFrame, vocabulary: Vocabulary,
                 [*batch.columns, pa.ListArray.from_arrays(pa.array(offsets), values)],
                 names=[*batch.schema.names, "ids"])
 
-    return kept.mapInArrow(run, StructType([*kept.schema, *StructType.fromDDL("ids array<int>")]))
-
+    return run
 
-def decode(spark: SparkSession, encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``encoded`` with ``decoded``, the text of ``ids``; a column of this name is replaced.
 
-    Bytes that form no character become U+FFFD. NULL ids decode to an empty text.
-    """
-    kept = encoded.drop("decoded")
+def _decoder(spark: SparkSession, vocabulary: Vocabulary) -> Step:
+    """Adds ``decoded`` to Arrow batches with ``ids``."""
     sent = spark.sparkContext.broadcast(vocabulary.tokens)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,7 +156,28 @@ def decode(spark: SparkSession, encoded: DataFrame, vocabulary: Vocabulary) -> D
                 yield pa.record_batch([*batch.columns, pa.array(texts, pa.string())],
                                       names=[*batch.schema.names, "decoded"])
 
-    return kept.mapInArrow(run, StructType([*kept.schema, *StructType.fromDDL("decoded string")]))
+    return run
+
+
+def _with(docs: DataFrame, columns: str) -> StructType:
+    return StructType([*docs.schema, *StructType.fromDDL(columns)])
+
+
+def encode(spark: SparkSession, docs: DataFrame, vocabulary: Vocabulary,
+           text_column: str = "text", lexicon_share: float = LEXICON_SHARE) -> DataFrame:
+    """``docs`` with ``ids``, the token ids of the text; a column of this name is replaced."""
+    kept = docs.drop("ids")
+    return kept.mapInArrow(_encoder(kept, vocabulary, text_column, lexicon_share),
+                           _with(kept, "ids array<int>"))
+
+
+def decode(spark: SparkSession, encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``encoded`` with ``decoded``, the text of ``ids``; a column of this name is replaced.
+
+    Bytes that form no character become U+FFFD. NULL ids decode to an empty text.
+    """
+    kept = encoded.drop("decoded")
+    return kept.mapInArrow(_decoder(spark, vocabulary), _with(kept, "decoded string"))
 
 
 def round_trip(spark: SparkSession, docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
@@ -164,8 +187,15 @@ def round_trip(spark: SparkSession, docs: DataFrame, tokenizers: str | None = No
     """
     vocabulary = Vocabulary.read(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"],
                                               "byte_bpe_50k.json"))
-    encoded = encode(spark, docs.select("doc_id", "text"), vocabulary).drop("text")
-    return decode(spark, encoded, vocabulary)
+    docs = docs.select("doc_id", "text")
+    encoder = _encoder(docs, vocabulary, "text", LEXICON_SHARE)
+    decoder = _decoder(spark, vocabulary)
+
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # One worker per task: each holds a vocabulary and a cache.
+        return decoder(batch.drop_columns("text") for batch in encoder(batches))
+
+    return docs.mapInArrow(both, _with(docs.drop("text"), "ids array<int>, decoded string"))
 
 
 def document_round_trips(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,8 @@ from itertools import pairwise
 
 import numpy as np
 
+from tickerlake.llm.tables import ragged
+
 
 def _prefix(a: bytes, b: bytes) -> int:
     return next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
@@ -66,8 +68,7 @@ class Lexicon:
         parts = np.cumsum([4, states, edges, edges, edges, words + 1])
         self.final, self.keys, self.targets, self.skipped, self.ends = (
             array[a:b] for a, b in pairwise(parts))
-        self.ends = self.ends.tolist()
-        self.tape = array[parts[-1]:].astype(np.int32).tobytes()
+        self.tape = array[parts[-1]:]
 
     def find(self, words: list[bytes]) -> np.ndarray:
         """The number of each word, or -1; all words take a step at a time."""
@@ -91,6 +92,10 @@ class Lexicon:
             at, state, number = at[~ended], state[~ended], number[~ended]
         return found
 
-    def ids(self, number: int) -> bytes:
-        """The ids of a word by its number, as int32 bytes."""
-        return self.tape[4 * self.ends[number]:4 * self.ends[number + 1]]
+    def ids(self, numbers: np.ndarray) -> list[bytes]:
+        """The ids of words by their numbers, as int32 bytes each."""
+        starts = self.ends[numbers]
+        sizes = self.ends[numbers + 1] - starts
+        joined = self.tape[ragged(starts, sizes)].astype(np.int32).tobytes()
+        ends = (4 * np.cumsum(sizes)).tolist()
+        return [joined[a:b] for a, b in zip([0, *ends], ends)]

@@ -33,7 +33,7 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from tickerlake.llm.bpe import Vocabulary, byte_characters
-from tickerlake.llm.tables import read_table, slices
+from tickerlake.llm.tables import ragged, read_table, slices
 
 LONGEST = 4096
 END_ID = 2
@@ -70,12 +70,6 @@ def word_merges(vocabulary: str) -> Vocabulary:
     return Vocabulary([], byte_ids, keys[order], order, merged, {}, "")
 
 
-def ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The positions starts[i], starts[i] + 1, ... of all runs, one run after another."""
-    ends = np.cumsum(sizes)
-    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)
-
-
 def to_list(array: pa.Array) -> list:
     return array.to_numpy(zero_copy_only=False).tolist()  # several times as fast as to_pylist
 
