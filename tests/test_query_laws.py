@@ -213,3 +213,13 @@ def test_repeated_rows_are_sampled_independently(spark):
     rows = spark.createDataFrame([("A", "same")] * 50 + [("A", "other")], "ticker string, title string")
     drawn = sum(sample_per_ticker(rows, 50, seed).where("title = 'other'").count() for seed in range(12))
     assert drawn >= 10
+
+
+def test_fetches_reach_gold(spark, sf0001):
+    found = landing.fetch_to_gold(spark, sf0001)
+    quotes = landing.land_live_quotes(spark, sf0001).withColumn("landed_at", F.to_timestamp("run_date"))
+    news = landing.land_live_news(spark, sf0001).withColumn("landed_at", F.to_timestamp("scraped_date"))
+    stocks = layers.silver_stocks(layers.bronze_stocks(quotes))
+    expected = layers.market_events(stocks, layers.silver_news(
+        layers.bronze_news(news), queries.cleaned_headlines(spark, sf0001)))
+    assert same_rows(found, expected) and found.count() > 0

@@ -5,12 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tickerlake.plans import layers
 from tickerlake.schemas import QUOTE_LANDINGS, SILVER_NEWS, SILVER_STOCKS_COLUMNS
 from tickerlake.session import work_folder
-from tickerlake.sources import sinks
+from tickerlake.sources import Feeds, sinks
 from tickerlake.streaming.derived import NewsDerived, news_bursts
 from tickerlake.streaming.landings import stream_quotes
 
@@ -106,3 +107,33 @@ def test_a_ticker_without_articles_left_loses_its_bursts(spark):
     assert [r.ticker for r in derived.read_bursts().collect()] == ["AAA"]
     store(articles(spark, "B", 0, 1, 2), 1)
     assert [r.ticker for r in derived.read_bursts().collect()] == ["B"]
+
+
+def test_rejected_quotes_follow_their_landing(spark, sf0001, monkeypatch):
+    from tickerlake.operators import conform
+    from tickerlake.operators.landing import current_landing
+    from tickerlake.streaming import rejected
+
+    rows = Feeds(spark, sf0001).quote_landings.where("run_date >= '2026-10'")
+    day = rows.agg(F.max("run_date")).first()[0]
+    bad = rows.where(F.col("run_date") == day).withColumn("close", F.lit(None).cast("double"))
+    # Made up: a landing that spans two batches, then one of the same day without invalid rows.
+    clean = bad.withColumns({c: F.lit(1.0) for c in ("open", "high", "low", "close", "volume")}).withColumns(
+        {"ticker": F.lit("A"), "extracted_date": F.lit("2026-12-01"),
+         "landed_at": F.col("landed_at") + F.expr("interval 1 day")})
+    root = work_folder(spark, "rejected")
+    read = rows.limit(0)
+    for number, batch in enumerate([rows, bad, clean]):
+        if number == 1:  # stopped before its rows are in place, then repeated
+            swap_in = sinks._swap_in
+            monkeypatch.setattr(sinks, "_swap_in", lambda *_: (_ for _ in ()).throw(KeyboardInterrupt()))
+            with pytest.raises(KeyboardInterrupt):
+                rejected.apply_batch(spark, root, batch, number)
+            monkeypatch.setattr(sinks, "_swap_in", swap_in)
+        for _ in range(2):
+            rejected.apply_batch(spark, root, batch, number)
+        read = read.unionByName(batch)
+        expected = conform.rejected_quote_rows(current_landing(read))
+        found = rejected.read_rejected(spark, root)
+        assert found.exceptAll(expected).count() == 0 and expected.exceptAll(found).count() == 0
+    assert found.where(F.col("run_date") == day).count() == 0

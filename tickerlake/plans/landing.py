@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.operators import payloads
+from tickerlake.plans import jobs
 from tickerlake.schemas import LANDED_NEWS, LANDED_NEWS_COLUMNS, LANDED_QUOTE
 from tickerlake.session import work_folder
 from tickerlake.sources import Feeds, parse_keyed_quotes, scan_json_history, sinks
@@ -38,6 +39,29 @@ def land_news(spark: SparkSession, responses: DataFrame, root: str, quarantine_r
     return scan_json_history(spark, root, LANDED_NEWS).select(*LANDED_NEWS_COLUMNS)
 
 
+def refresh_from_fetches(spark: SparkSession, root: str, history: DataFrame, watchlist: DataFrame,
+                         responses: DataFrame, headline_archive: DataFrame) -> DataFrame:
+    """Take fetched price histories and raw news responses through all layers of a lake.
+
+    Each run date is landed once; of two run dates the greater counts as landed later.
+    Returns the market events.
+    """
+    lake = jobs.Lake(root)
+    landed_at = F.to_timestamp("run_date")
+    quotes = land_quotes(spark, history, watchlist, lake.raw_quotes)
+    news = land_news(spark, responses, lake.raw_news, lake.path("quarantine/news_payloads"))
+    jobs.refresh_all(spark, root, quotes.withColumn("landed_at", landed_at),
+                     news.withColumn("landed_at", F.to_timestamp("scraped_date")), headline_archive)
+    return jobs.read_market_events(spark, lake)
+
+
+def fetch_to_gold(spark: SparkSession, folder: str) -> DataFrame:
+    """The market events that follow from the fetched responses and the headline archive."""
+    feeds = Feeds(spark, folder)
+    return refresh_from_fetches(spark, work_folder(spark, "fetch_to_gold"), feeds.price_history,
+                                feeds.watchlist, feeds.news_payloads, feeds.headline_archive)
+
+
 def land_live_quotes(spark: SparkSession, folder: str) -> DataFrame:
     """Each fetch's newest bar per watched ticker, landed per run date."""
     feeds = Feeds(spark, folder)
