@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tickerlake.plans import daily, incremental, jobs, layers
+from tickerlake.plans import daily, incremental, jobs, layers, serving
 from tickerlake.session import work_folder
 from tickerlake.sources import Feeds
 from tickerlake.sources.months import MonthTable
@@ -65,6 +65,9 @@ def test_a_daily_run_equals_a_full_refresh(spark, feeds, whole):
     again = daily.refresh_run_date(spark, root, quotes, news, newest).collect()
     assert all(r.rows_added == r.rows_removed == 0 and r.rows_before == r.rows_after for r in again)
     assert_equal_lakes(spark, root, whole)
+    serving.publish_gold(spark, root, "after_daily_run")
+    assert same_rows(spark.table("after_daily_run.news_analytics"),
+                     jobs.read_news_analytics(spark, jobs.Lake(whole)))
 
 
 @pytest.mark.parametrize("stop", [0, 1, 3, 4])

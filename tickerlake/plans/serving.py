@@ -25,11 +25,7 @@ from tickerlake.schemas import STOCK_ANALYTICS_COLUMNS
 from tickerlake.session import work_folder
 from tickerlake.sources import Feeds, sinks
 
-SERVING_TABLES = [
-    ("market_events", "market_events"),
-    ("stock_analytics", "stock_analytics"),
-    ("news_analytics", "news_analytics"),
-]
+# What identifies a row of each serving table.
 SERVING_KEYS = {
     "market_events": ["ticker", "event_time", "news_id"],
     "stock_analytics": ["ticker", "event_time"],
@@ -55,12 +51,11 @@ def publish_gold(spark: SparkSession, lake_root: str, database: str) -> DataFram
     """
     lake = jobs.Lake(lake_root)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    for name, attr in SERVING_TABLES:
-        source = getattr(lake, attr)
-        create_serving_table(spark, f"{database}.{name}", sinks.read_committed(spark, source).schema,
-                             f"{lake_root}/serving/{name}")
-        sinks.reload_table(spark, source, f"{database}.{name}",
-                           f"{lake_root}/serving/{name}-{uuid.uuid4().hex}")
+    for name in SERVING_KEYS:
+        rows = jobs.REFRESH_TABLES[name](spark, lake)  # also the months of daily runs
+        create_serving_table(spark, f"{database}.{name}", rows.schema, f"{lake_root}/serving/{name}")
+        sinks.reload_rows(spark, rows, f"{database}.{name}",
+                          f"{lake_root}/serving/{name}-{uuid.uuid4().hex}")
     version = f"{lake_root}/serving/{REPORT}-{uuid.uuid4().hex}"
     report = sinks.materialize(spark, serving_report(spark, database), version)
     create_serving_table(spark, f"{database}.{REPORT}", report.schema, version)

@@ -122,6 +122,10 @@ def _cast_to(df: DataFrame, target: StructType) -> DataFrame:
     return df.select(*cols)
 
 
+def _folder_rows(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.option("pathGlobFilter", "*.parquet").option("basePath", root).parquet(root)
+
+
 def stage_load(spark: SparkSession, source_root: str, target: StructType,
                staging_path: str) -> DataFrame:
     """Read the ``*.parquet`` files of a table folder, cast them to the target
@@ -130,9 +134,7 @@ def stage_load(spark: SparkSession, source_root: str, target: StructType,
     Partition columns (``year``, ``month``) come from the folder names. Any
     cast error fails here, before the target is touched.
     """
-    rows = (spark.read.option("pathGlobFilter", "*.parquet")
-            .option("basePath", source_root).parquet(source_root))
-    staged = _cast_to(rows, target)
+    staged = _cast_to(_folder_rows(spark, source_root), target)
     staged.write.mode("overwrite").parquet(staging_path)
     return spark.read.schema(target).parquet(staging_path)
 
@@ -153,17 +155,22 @@ def switch_table(spark: SparkSession, table: str, folder: str) -> None:
     spark.catalog.refreshTable(table)
 
 
-def reload_table(spark: SparkSession, source_root: str, table: str, version_path: str) -> None:
-    """Replace a catalog table's rows with a fresh load of a table folder.
+def reload_rows(spark: SparkSession, rows: DataFrame, table: str, version_path: str) -> None:
+    """Replace a catalog table's rows with ``rows``, matched by name and cast strictly.
 
     The cast rows are written to ``version_path``, a new folder, and only when all are
     there does the table switch to it. A load that fails at any point, or is stopped,
     leaves the previous rows in place.
     """
-    stage_load(spark, source_root, spark.table(table).schema, version_path)
+    _cast_to(rows, spark.table(table).schema).write.mode("overwrite").parquet(version_path)
     switch_table(spark, table, version_path)
 
 
+def reload_table(spark: SparkSession, source_root: str, table: str, version_path: str) -> None:
+    """``reload_rows`` with the ``*.parquet`` files of a table folder."""
+    reload_rows(spark, _folder_rows(spark, source_root), table, version_path)
+
+
 def read_partitioned(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
     """Read a committed year/month table back in its declared column order."""
     if not is_committed(spark, root):
