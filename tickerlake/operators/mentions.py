@@ -1,14 +1,17 @@
 """Companies that headlines name.
 
-Every company is looked up by one word of its name, the one that fewest headlines have. A
-headline meets only companies whose rarest word it contains, and those are compared in full.
+Names are looked up whole: a headline's runs of words that start like a name and are as
+long as one meet the companies of exactly that name. However many names share a word, a
+headline never meets a company that it doesn't name.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerlake.operators.landing import broadcast_if_small
+
 WORD = r"[\p{L}\p{Nd}]+"
 
 
@@ -21,21 +24,29 @@ def _phrase(of_words: Column) -> Column:
     return F.concat(F.lit(" "), F.array_join(of_words, " "), F.lit(" "))
 
 
+def possible_names(news: DataFrame, names: DataFrame) -> DataFrame:
+    """Every news row with each run of words in its title that can be one of ``names``.
+
+    ``names`` has the words of each ``name``. A run that occurs twice in a title counts once.
+    """
+    starts = names.select(F.col("name")[0].alias("word"), F.size("name").alias("length")).distinct()
+    titles = news.select("ticker", "news_id", "title", "event_time", words(F.col("title")).alias("words"))
+    begun = titles.select("*", F.posexplode("words").alias("at", "word")).join(
+        broadcast_if_small(starts), "word").where("at + length <= size(words)")
+    run = _phrase(F.slice("words", F.col("at") + 1, F.col("length")))
+    before = _phrase(F.slice("words", F.lit(1), F.col("at") + F.col("length") - 1))
+    return begun.where(~F.contains(before, run)).select(
+        "ticker", "news_id", "title", "event_time", run.alias("phrase"))
+
+
 def company_mentions(news: DataFrame, companies: DataFrame) -> DataFrame:
     """One row per news row and company whose words stand in its title, in order.
 
     ``companies`` has ``ticker`` and ``company``; one without any word is never named.
     """
-    titles = news.select("ticker", "news_id", "title", "event_time", words(F.col("title")).alias("words"))
-    titles = titles.withColumn("word", F.explode(F.array_distinct("words")))
-    names = companies.select(F.col("ticker").alias("named_ticker"), words(F.col("company")).alias("name"))
-    keyed = names.select("*", F.explode(F.array_distinct("name")).alias("word"))
-    frequency = (titles.join(keyed.select("word").distinct(), "word", "left_semi")
-                 .groupBy("word").agg(F.count(F.lit(1)).alias("headlines")))
-    rarest = F.row_number().over(Window.partitionBy("named_ticker", "name").orderBy(
-        F.coalesce("headlines", F.lit(0)), "word"))
-    index = keyed.join(frequency, "word", "left").withColumn("place", rarest).where("place = 1")
-    found = titles.join(index.select("word", "named_ticker", "name"), "word").where(
-        F.contains(_phrase(F.col("words")), _phrase(F.col("name"))))
+    names = companies.select(F.col("ticker").alias("named_ticker"), words(F.col("company")).alias("name")
+                             ).where(F.size("name") > 0)
+    found = possible_names(news, names).join(
+        names.select("named_ticker", _phrase(F.col("name")).alias("phrase")), "phrase")
     return found.select("ticker", "news_id", "title", "event_time", "named_ticker",
                         F.col("ticker").eqNullSafe(F.col("named_ticker")).alias("is_own"))
