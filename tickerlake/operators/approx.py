@@ -1,8 +1,10 @@
 """Approximate aggregates and sampling for cheaper large runs.
 
-Distinct counts use HyperLogLog++ sketches (``approx_count_distinct``) and
-quantiles use Greenwald-Khanna summaries (``percentile_approx``); both merge
-map-side partial sketches, so no group is ever collected in one place.
+Distinct counts use HyperLogLog sketches and quantiles use Greenwald-Khanna
+summaries (``percentile_approx``); both merge map-side partial sketches, so no
+group is ever collected in one place. Few large groups are counted with
+``approx_count_distinct``, whose sketches have their full size from the start,
+many small ones with ``hll_sketch_agg``, whose sketches grow with their content.
 """
 
 from __future__ import annotations
@@ -15,17 +17,22 @@ from tickerlake.schemas import SILVER_NEWS_COLUMNS
 
 # Relative standard deviation of the distinct-count sketches.
 DISTINCT_RSD = 0.01
+# Binary logarithm of a growing sketch's registers; its error is below DISTINCT_RSD too.
+SKETCH_SIZE = 14
 # Quantile summary accuracy: rank error at most days / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_unique_providers(news: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_unique_providers(news: DataFrame, sketch_size: int = SKETCH_SIZE) -> DataFrame:
     """Daily news activity with the provider count estimated by a sketch."""
+    # Hashed, because sketches of texts leave out the empty text.
+    provider = F.when(F.col("provider").isNotNull(), F.xxhash64("provider"))
     daily = (news.select("ticker", utc_date(F.col("event_time")).alias("event_date"),
                          "provider")
              .groupBy("ticker", "event_date")
              .agg(F.count(F.lit(1)).alias("news_count"),
-                  F.approx_count_distinct("provider", rsd).alias("approx_unique_providers")))
+                  F.hll_sketch_estimate(F.hll_sketch_agg(provider, sketch_size))
+                  .alias("approx_unique_providers")))
     parts = calendar_parts(F.col("event_date"))
     return daily.select("ticker", "event_date", "news_count", "approx_unique_providers",
                         parts["year"].alias("year"), parts["month"].alias("month"))
