@@ -8,6 +8,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from plan_figures import exchanged_bytes
 from tickerlake.operators import graph, headlines
 from tickerlake.session import work_folder
 
@@ -119,3 +120,13 @@ def test_headlines_of_one_bucket_are_linked_past_its_representative(spark, monke
     links = headlines.story_links(spark, rows, forms, str(tmp_path)).collect()
     found = {frozenset((r.a, r.b)) for r in links}
     assert found == {frozenset((i * 7 % 20, (i + 1) * 7 % 20)) for i in range(19)}
+
+
+def test_headlines_meet_without_their_texts(spark):
+    # Made-up headlines of 40 words each, no two alike.
+    news = spark.createDataFrame(
+        [("AAA", " ".join(f"word{i * 40 + n}" for n in range(40))) for i in range(300)],
+        "ticker string, title string")
+    found = headlines.near_duplicate_pairs(news)
+    assert exchanged_bytes(found) < 300 * 40 * 100
+    assert found.count() == 0
