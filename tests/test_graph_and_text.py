@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from plan_figures import exchanged_bytes
-from tickerlake.operators import graph, headlines
+from tickerlake.operators import graph, headlines, similar_sets
 from tickerlake.session import work_folder
 
 # Made-up stories: article id -> tickers it was fetched under.
@@ -130,3 +130,25 @@ def test_headlines_meet_without_their_texts(spark):
     found = headlines.near_duplicate_pairs(news)
     assert exchanged_bytes(found) < 300 * 40 * 100
     assert found.count() == 0
+
+
+def test_similar_sets_against_all_pairs(spark, tmp_path):
+    rng = random.Random(3)
+    sets = []
+    for size in list(range(1, 25)) * 4:
+        base = {f"e{int(rng.random() ** 2 * 60)}" for _ in range(size)}
+        sets += [base, set(sorted(base)[1:]), base | {f"e{rng.randrange(60)}", f"e{rng.randrange(60)}"}]
+    frame = spark.createDataFrame([(i, sorted(s)) for i, s in enumerate(sets)],
+                                  "node long, elements array<string>")
+    found = similar_sets.similar_sets(spark, frame, 0.8, str(tmp_path)).collect()
+    expected = {frozenset((i, j)) for (i, a), (j, b) in itertools.combinations(enumerate(sets), 2)
+                if a | b and len(a & b) / len(a | b) >= 0.8}
+    assert len(found) == len(expected) and {frozenset((r.a, r.b)) for r in found} == expected
+
+
+def test_headlines_of_one_template_do_not_meet(spark, tmp_path):
+    # Made-up headlines: 200 tickers, five analysts, one template.
+    titles = [f"t{i} upgraded to hold at analyst{i % 5} group on monday" for i in range(200)]
+    sets = spark.createDataFrame([(i, sorted(_shingles(t))) for i, t in enumerate(titles)],
+                                 "node long, elements array<string>")
+    assert similar_sets.meeting_sets(spark, sets, 0.8, str(tmp_path)).count() < 200
