@@ -111,6 +111,12 @@ def test_lines_of_one_bucket_are_linked_past_its_leader(spark, monkeypatch):
     assert {r.keep_id for r in found} == {0}
 
 
+def test_the_line_that_meets_most_others_leads_its_buckets(spark, tmp_path):
+    members = spark.createDataFrame([(b, key) for b in (1, 2, 3) for key in (b, 9)], "bucket long, key long")
+    met = line_dedup._met(spark, members, str(tmp_path))
+    assert sorted(map(tuple, met.collect())) == [(1, 9), (2, 9), (3, 9)]
+
+
 def test_tokens_match_the_library(spark, docs, empty, vocabulary_file):
     library = Tokenizer.from_file(vocabulary_file)
     expected = [(i, library.encode(t or "", add_special_tokens=False).ids) for i, t in ROWS]
