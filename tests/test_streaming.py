@@ -8,12 +8,17 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from plan_figures import exchanged_bytes
 from tickerlake.plans import layers
-from tickerlake.schemas import QUOTE_LANDINGS, SILVER_NEWS, SILVER_STOCKS_COLUMNS
+from tickerlake.schemas import (
+    NEWS_LANDINGS, QUOTE_LANDINGS, SILVER_NEWS, SILVER_NEWS_COLUMNS, SILVER_STOCKS_COLUMNS,
+)
 from tickerlake.session import work_folder
 from tickerlake.sources import Feeds, sinks
 from tickerlake.streaming.derived import NewsDerived, news_bursts
-from tickerlake.streaming.landings import stream_quotes
+from tickerlake.streaming.landings import (
+    StreamTables, apply_news_batch, apply_quote_batch, stream_quotes,
+)
 
 
 def landing(run_date, landed_at, rows):
@@ -60,6 +65,64 @@ def test_stream_equals_batch_after_restart(spark):
     assert final.where(F.col("ticker") == "BBB").count() == 0
 
 
+def news_landing(spark, run_date, hour, articles):
+    """Made-up articles (id, title, day of publication), landed at an hour of the run date."""
+    landed = dt.datetime.fromisoformat(run_date) + dt.timedelta(hours=hour)
+    return spark.createDataFrame(
+        [(run_date, landed, "AAA", i, title, "", f"{day}T10:00:00Z", "P", None, None, None, None, None)
+         for i, title, day in articles], NEWS_LANDINGS)
+
+
+def test_replaced_landings_bring_back_older_versions(spark):
+    draw = random.Random(3)
+    news, quotes = (StreamTables(work_folder(spark, n)) for n in ("stream_news", "stream_quotes"))
+    news_so_far = quotes_so_far = None
+    for batch_id, run_date in enumerate(["2026-01-30", "2026-02-02", "2026-02-03", "2026-02-02", "2026-01-30"]):
+        # An article can change its day, and so its month, from one landing to the next.
+        batch = news_landing(spark, run_date, 10 + batch_id, [
+            (draw.choice([None, *"abcdefgh"]), f"title {batch_id}-{n}",
+             draw.choice(["2025-12-31", "2026-01-29", "2026-02-01"])) for n in range(6)])
+        bars = spark.createDataFrame(landing(
+            run_date, dt.datetime.fromisoformat(run_date) + dt.timedelta(hours=10 + batch_id),
+            [(t, draw.choice(["2026-01-29", "2026-02-02"]), batch_id + 1.0)
+             for t in draw.sample("ABCDEF", 4)]), QUOTE_LANDINGS)
+        news_so_far = batch if news_so_far is None else news_so_far.union(batch)
+        quotes_so_far = bars if quotes_so_far is None else quotes_so_far.union(bars)
+        for _ in range(2 if batch_id == 3 else 1):  # a batch may be repeated after a stop
+            apply_news_batch(spark, news, batch, batch_id)
+            apply_quote_batch(spark, quotes, bars, batch_id)
+        for tables, columns, expected in [
+                (news, SILVER_NEWS_COLUMNS, layers.silver_news(layers.bronze_news(news_so_far), None)),
+                (quotes, SILVER_STOCKS_COLUMNS, layers.silver_stocks(layers.bronze_stocks(quotes_so_far)))]:
+            found = sinks.read_partitioned(spark, tables.table, columns)
+            assert sorted(found.collect(), key=repr) == sorted(expected.select(*columns).collect(), key=repr)
+
+
+def test_a_batch_does_not_move_the_articles_of_other_months(spark, monkeypatch):
+    tables = StreamTables(work_folder(spark, "stream_news"))
+    history = [(f"id{n}", f"title {n} " * 20, "2025-11-03") for n in range(2_000)]
+    apply_news_batch(spark, tables, news_landing(spark, "2025-11-04", 22, history), 0)
+    moved, replace = [], sinks.replace_months
+
+    def measured(spark, root, rows, *rest):
+        moved.append(exchanged_bytes(rows))
+        replace(spark, root, rows, *rest)
+
+    monkeypatch.setattr(sinks, "replace_months", measured)
+    # Large batches have too many ids to broadcast them.
+    thresholds = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    before = [spark.conf.get(name, None) for name in thresholds]
+    try:
+        for name in thresholds:
+            spark.conf.set(name, "-1")
+        apply_news_batch(spark, tables, news_landing(
+            spark, "2026-01-05", 22, [("new", "title", "2026-01-05")]), 1)
+    finally:
+        for name, value in zip(thresholds, before):
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    assert moved[0] < 10_000
+
+
 # The articles below are made up for the test.
 NEWS = "ticker string, event_time timestamp, year int, month int"
 

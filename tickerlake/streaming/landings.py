@@ -9,9 +9,10 @@ micro-batch is applied with ``foreachBatch``:
 2. a run date's current landing is the one with the greatest landing time
    over all marks; rows of earlier landings stop counting, whatever order the
    files arrive in;
-3. the keys touched by the batch's run dates (from any of their landings)
-   are recomputed from the current-landing rows of the store, and only the
-   year/month partitions holding those keys are rewritten.
+3. the batch's run dates are merged into the table, and only the year/month
+   partitions holding their keys are rewritten. A row of any other run date that
+   won before is still the best of those dates, so the store is searched for older
+   versions only where the winner's own landing was replaced.
 
 The streaming checkpoint records which files were applied, so a stopped
 stream resumes where it left off; late rows are never dropped. A replayed batch
@@ -84,6 +85,36 @@ def _record_batch(spark: SparkSession, tables: StreamTables, batch: DataFrame, v
     return dates, store, all_marks
 
 
+def _merge_dates(spark: SparkSession, tables: StreamTables, dates: list[str], store: DataFrame,
+                 marks: DataFrame, keys: list[str], columns: list[str], batch_id: int,
+                 ) -> tuple[DataFrame, set[tuple[int, int]]]:
+    """Every row that can win in the months that ``dates`` touch, and those months.
+
+    Of each key, these are the current rows of ``dates`` and the best row of all others.
+    """
+    landings = marks.withColumnRenamed("landed_at", "ingestion_timestamp")
+    landing = [RUN_DATE, "ingestion_timestamp"]
+    in_dates = F.coalesce(F.col(RUN_DATE).isin(dates), F.lit(False))
+    of_dates = store.where(in_dates)
+    rows = of_dates.join(landings, landing, "left_semi").select(*columns)
+    months = set(_months(of_dates))
+    if not sinks.is_committed(spark, tables.table):
+        return rows, months
+    table = sinks.read_partitioned(spark, tables.table, columns)
+    # A key can have its row in a month that none of its new rows belongs to.
+    months |= set(_months(table.where(~_in_months(months)).join(
+        of_dates.select(*keys).distinct(), keys, "left_semi")))
+    # Stored, their size is known, so a few keys don't make Spark shuffle the store.
+    replaced = sinks.materialize(spark, table.where(in_dates).join(
+        landings, landing, "left_anti").select(*keys).dropna(), f"{tables.staging}/replaced={batch_id}")
+    if not replaced.isEmpty():
+        older = sinks.materialize(spark, store.where(~in_dates).join(landings, landing, "left_semi").join(
+            replaced, keys, "left_semi").select(*columns), f"{tables.staging}/older={batch_id}")
+        months |= set(_months(older))
+        rows = rows.unionByName(older)
+    return table.where(_in_months(months) & ~in_dates).unionByName(rows), months
+
+
 def apply_quote_batch(spark: SparkSession, tables: StreamTables, batch: DataFrame,
                       batch_id: int) -> set[tuple[int, int]]:
     """Fold one micro-batch of quote landing rows into the silver price table;
@@ -93,21 +124,12 @@ def apply_quote_batch(spark: SparkSession, tables: StreamTables, batch: DataFram
     dates, store, marks = _record_batch(spark, tables, batch, valid, batch_id, "run_date")
     if not dates:
         return set()
-    touched = store.where(F.col(RUN_DATE).isin(dates)).select("ticker", "event_date").distinct()
-    current = store.join(marks.withColumnRenamed("landed_at", "ingestion_timestamp"),
-                         [RUN_DATE, "ingestion_timestamp"], "left_semi")
-    candidates = current.join(touched, ["ticker", "event_date"], "left_semi")
-    winners = dedupe_quotes(candidates.select(*SILVER_STOCKS_COLUMNS), SILVER_STOCKS_COLUMNS)
-    months = _months(store.where(F.col(RUN_DATE).isin(dates)))
+    rows, months = _merge_dates(spark, tables, dates, store, marks, ["ticker", "event_date"],
+                                QUOTE_STORE_COLUMNS, batch_id)
     if not months:
-        return set()
-    if sinks.is_committed(spark, tables.table):
-        table = sinks.read_partitioned(spark, tables.table, SILVER_STOCKS_COLUMNS)
-        kept = table.where(_in_months(months)).join(touched, ["ticker", "event_date"], "left_anti")
-        rows = kept.unionByName(winners.select(*SILVER_STOCKS_COLUMNS))
-    else:
-        rows = winners
-    return _replace_months(spark, tables, rows, batch_id, SILVER_STOCKS_COLUMNS, months)
+        return months
+    return _replace_months(spark, tables, dedupe_quotes(rows, SILVER_STOCKS_COLUMNS), batch_id,
+                           QUOTE_STORE_COLUMNS, months)
 
 
 def live_news_valid(batch: DataFrame) -> DataFrame:
@@ -128,29 +150,12 @@ def apply_news_batch(spark: SparkSession, tables: StreamTables, batch: DataFrame
     dates, store, marks = _record_batch(spark, tables, batch, valid, batch_id, "scraped_date")
     if not dates:
         return set()
-    of_dates = store.where(F.col(RUN_DATE).isin(dates))
-    ids = of_dates.where(F.col("news_id").isNotNull()).select("news_id").distinct()
-    current = store.join(marks.withColumnRenamed("landed_at", "ingestion_timestamp"),
-                         [RUN_DATE, "ingestion_timestamp"], "left_semi")
-    with_id = current.join(ids, "news_id", "left_semi")
-    winners = dedupe_news(with_id, NEWS_STORE_COLUMNS).select(*NEWS_STORE_COLUMNS)
-    idless = current.where(F.col("news_id").isNull() & F.col(RUN_DATE).isin(dates))
-    rerun_idless = F.col("news_id").isNull() & F.coalesce(F.col(RUN_DATE).isin(dates), F.lit(False))
-    if sinks.is_committed(spark, tables.table):
-        table = sinks.read_partitioned(spark, tables.table, NEWS_STORE_COLUMNS)
-        old_same_id = table.join(ids, "news_id", "left_semi")
-        # A winner can come from an earlier run date, so its month counts too.
-        months = set(_months(old_same_id.unionByName(of_dates).unionByName(winners)
-                             .unionByName(table.where(rerun_idless))))
-        kept = (table.where(_in_months(months)).join(ids, "news_id", "left_anti")
-                .where(~rerun_idless))
-        rows = kept.unionByName(winners).unionByName(idless)
-    else:
-        months = set(_months(of_dates.unionByName(winners)))
-        rows = winners.unionByName(idless)
+    rows, months = _merge_dates(spark, tables, dates, store, marks, ["news_id"],
+                                NEWS_STORE_COLUMNS, batch_id)
     if not months:
         return months
-    return _replace_months(spark, tables, rows, batch_id, NEWS_STORE_COLUMNS, months)
+    return _replace_months(spark, tables, dedupe_news(rows, NEWS_STORE_COLUMNS), batch_id,
+                           NEWS_STORE_COLUMNS, months)
 
 
 def run_stream(spark: SparkSession, source: DataFrame,
