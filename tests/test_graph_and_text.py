@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import itertools
 import random
 
@@ -9,7 +10,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from plan_figures import exchanged_bytes
-from tickerlake.operators import graph, headlines, similar_sets
+from tickerlake.operators import graph, headlines, learning, similar_sets
 from tickerlake.session import work_folder
 
 # Made-up stories: article id -> tickers it was fetched under.
@@ -152,3 +153,33 @@ def test_headlines_of_one_template_do_not_meet(spark, tmp_path):
     sets = spark.createDataFrame([(i, sorted(_shingles(t))) for i, t in enumerate(titles)],
                                  "node long, elements array<string>")
     assert similar_sets.meeting_sets(spark, sets, 0.8, str(tmp_path)).count() < 200
+
+
+def test_training_computes_its_examples_once(spark):
+    # Made-up bars: those with the word "up" close higher.
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<string>")
+    def words(n):
+        computed.add(1)
+        return ["up" if n % 2 else "down", f"w{n % 3}"]
+
+    examples = spark.range(40).select(
+        (F.lit(learning.CUTOFF) + F.make_dt_interval(F.col("id").cast("int") - 30)).alias("event_time"),
+        words("id").alias("words"), (F.col("id") % 2).cast("double").alias("label"))
+    scores = learning.train_and_score(spark, examples, f"{work_folder(spark, 'model')}/model")
+    assert {r.split: (r.examples, r.accuracy) for r in scores.collect()} == {
+        "train": (30, 1.0), "test": (10, 1.0)}
+    assert computed.value == 40
+
+
+def test_bars_whose_articles_have_no_word_stay_examples(spark):
+    day = dt.datetime(2026, 1, 5, tzinfo=dt.timezone.utc)
+    events = spark.createDataFrame(
+        [("A", day, "Up, up!", "now", None), ("A", day, "Now", None, "P"), ("B", day, "...", None, None),
+         ("C", day, None, None, None)],
+        "ticker string, event_time timestamp, title string, summary string, provider string")
+    bars = spark.createDataFrame([(t, day, "GAIN") for t in "ABC"],
+                                 "ticker string, event_time timestamp, day_status string")
+    found = learning.bar_examples(events, bars).collect()
+    assert {r.ticker: sorted(r.words) for r in found} == {"A": ["now", "p", "up"], "B": []}

@@ -17,6 +17,8 @@ from pyspark.ml.feature import HashingTF, IDF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerlake.sources import sinks
+
 CUTOFF = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 FEATURES = 1 << 16
 
@@ -30,15 +32,11 @@ def bar_examples(events: DataFrame, stock_analytics: DataFrame) -> DataFrame:
     text = F.lower(F.concat_ws(" ", F.coalesce("title", F.lit("")),
                                F.coalesce("summary", F.lit("")),
                                F.coalesce("provider", F.lit(""))))
-    words = (events.where(F.col("title").isNotNull())
-             .select("ticker", "event_time",
-                     F.explode(F.split(text, r"[^\p{L}\p{N}]+")).alias("word"))
-             .where(F.col("word") != ""))
-    per_bar = words.groupBy("ticker", "event_time").agg(F.collect_set("word").alias("words"))
-    with_news = (events.where(F.col("title").isNotNull())
-                 .select("ticker", "event_time").distinct())
-    per_bar = with_news.join(per_bar, ["ticker", "event_time"], "left").withColumn(
-        "words", F.coalesce(F.col("words"), F.array().cast("array<string>")))
+    words = events.where(F.col("title").isNotNull()).select(
+        "ticker", "event_time", F.explode(F.split(text, r"[^\p{L}\p{N}]+")).alias("word"))
+    # Split text has at least one part, so a bar stays when its articles have no word.
+    per_bar = words.groupBy("ticker", "event_time").agg(
+        F.collect_set(F.nullif("word", F.lit(""))).alias("words"))
     labels = stock_analytics.select(
         "ticker", "event_time",
         F.when(F.col("day_status") == "GAIN", 1.0).otherwise(0.0).alias("label"))
@@ -58,8 +56,10 @@ def train_and_score(spark: SparkSession, examples: DataFrame, model_path: str,
     """Fit on bars before ``cutoff``, store the model, score both splits.
 
     Returns (split, examples, baseline_accuracy, accuracy); the baseline always
-    predicts the majority label of the training split.
+    predicts the majority label of the training split. Every pass of the training reads
+    the examples, so they are stored first, at ``<model_path>-examples``.
     """
+    examples = sinks.materialize(spark, examples, f"{model_path}-examples")
     split = F.when(F.col("event_time") < F.lit(cutoff), "train").otherwise("test")
     data = examples.withColumn("split", split)
     train = data.where(F.col("split") == "train")
