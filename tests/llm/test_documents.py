@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from plan_figures import exchanged_bytes
 from tickerlake.llm import (
     codec, decontaminate, exact_dedup, language, line_dedup, lm_scores, quality, simhash,
     token_counts,
@@ -117,6 +118,21 @@ def test_the_line_that_meets_most_others_leads_its_buckets(spark, tmp_path):
     assert sorted(map(tuple, met.collect())) == [(1, 9), (2, 9), (3, 9)]
 
 
+def test_texts_of_lines_without_a_counterpart_are_not_shuffled(spark):
+    texts = spark.range(2_000).selectExpr("id as doc_id", "repeat(sha2(string(id), 256), 40) as text")
+    rows = line_dedup.lines(texts)
+    wanted = rows.where("id in (3, 5)").select("key")
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    try:
+        spark.conf.set(name, "-1")  # large corpora have too many keys to broadcast them
+        found = line_dedup._texts(rows, wanted)
+        assert exchanged_bytes(found) < 2_000_000  # the texts have 5 MB, the least broadcast 1 MB
+    finally:
+        spark.conf.set(name, before)
+    assert wanted.join(found, "key").count() == 2
+
+
 def test_tokens_match_the_library(spark, docs, empty, vocabulary_file):
     library = Tokenizer.from_file(vocabulary_file)
     expected = [(i, library.encode(t or "", add_special_tokens=False).ids) for i, t in ROWS]
