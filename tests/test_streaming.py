@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from plan_figures import exchanged_bytes
+from plan_figures import exchanged_bytes, scanned_rows
 from tickerlake.plans import layers
 from tickerlake.schemas import (
     NEWS_LANDINGS, QUOTE_LANDINGS, SILVER_NEWS, SILVER_NEWS_COLUMNS, SILVER_STOCKS_COLUMNS,
@@ -123,6 +123,33 @@ def test_a_batch_does_not_move_the_articles_of_other_months(spark, monkeypatch):
     assert moved[0] < 10_000
 
 
+def test_a_batch_does_not_read_the_stored_rows_of_other_run_dates(spark, monkeypatch):
+    tables = StreamTables(work_folder(spark, "stream_news"))
+    history = [(f"id{n}", f"title {n}", "2025-11-03") for n in range(2_000)]
+    apply_news_batch(spark, tables, news_landing(spark, "2025-11-04", 22, history), 0)
+    read, replace = [], sinks.replace_months
+
+    def measured(spark, root, rows, *rest):
+        read.append(scanned_rows(rows))
+        replace(spark, root, rows, *rest)
+
+    monkeypatch.setattr(sinks, "replace_months", measured)
+    apply_news_batch(spark, tables, news_landing(
+        spark, "2026-01-05", 22, [("new", "title", "2026-01-05")]), 1)
+    assert 0 < read[0] < 20
+
+
+def test_rows_without_a_run_date_stay_out_of_a_streamed_table(spark):
+    # Made-up landings of twelve run dates, in two batches; some rows have no run date.
+    tables = StreamTables(work_folder(spark, "stream_quotes"))
+    rows = [row for n in range(1, 13) for row in landing(
+        f"2026-03-{n:02}" if n % 5 else None, dt.datetime(2026, 3, n, 22), [("AAA", f"2026-03-{n:02}", n * 1.0)])]
+    for batch_id, batch in enumerate([rows, rows[3:5] + L1]):
+        apply_quote_batch(spark, tables, spark.createDataFrame(batch, QUOTE_LANDINGS), batch_id)
+    found = sinks.read_partitioned(spark, tables.table, SILVER_STOCKS_COLUMNS)
+    assert sorted(found.collect()) == sorted(_batch_silver(spark, rows + L1).collect())
+
+
 # The articles below are made up for the test.
 NEWS = "ticker string, event_time timestamp, year int, month int"
 

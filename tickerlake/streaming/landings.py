stream_market_events: read only the stored batches that a new batch concerns

Symptom: Every batch of stream_market_events read all rows stored by earlier batches two or three times, so the work per batch grew with the history.
Evidence: Plans showed full scans of the store behind a run date filter that Parquet could not use; run dates were also computed twice, and bars were looked up in months where their day cannot be.
Fix: Landing marks name the batches that hold a run date, and only those are read; the filter on run dates now reaches the files, run dates come from the stored marks, and only articles are looked up in other months.
Effect: at 1 GB of input CPU 1237 -> 1398 s, shuffle 4.84 -> 4.87 GB, spill 0.00 -> 0.00 GB, read 14.77 -> 8.58 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 352 -> 210 MB; at 6 GB of input CPU 4174 -> 3597 s, shuffle 26.74 -> 26.14 GB, spill 0.00 -> 0.00 GB, read 85.86 -> 47.85 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1650 -> 1809 s, shuffle 6.87 -> 6.86 GB, spill 0.00 -> 0.00 GB, read 18.76 -> 17.81 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -71,23 +71,27 @@ def _replace_months(spark: SparkSession, tables: StreamTables, rows: DataFrame,
 
 
 def _record_batch(spark: SparkSession, tables: StreamTables, batch: DataFrame, valid: DataFrame,
-                  batch_id: int, run_col: str) -> tuple[list[str], DataFrame, DataFrame]:
-    """Store the batch's valid rows and landing marks; return its run dates, the
-    whole store and the current-landing marks over every batch so far."""
+                  batch_id: int, run_col: str) -> tuple[list[str], DataFrame, DataFrame, DataFrame]:
+    """Store the batch's valid rows and landing marks; return its run dates, their stored
+    rows, the whole store and the current-landing marks over every batch so far."""
     sinks.finish_swap(spark, tables.table)
     marks = batch.groupBy(F.col(run_col).alias(RUN_DATE)).agg(F.max("landed_at").alias("landed_at"))
-    marks.write.mode("overwrite").parquet(f"{tables.marks}/batch={batch_id}")
+    marks = sinks.materialize(spark, marks, f"{tables.marks}/batch={batch_id}")
     valid.write.mode("overwrite").parquet(f"{tables.store}/batch={batch_id}")
     dates = [r[0] for r in marks.select(RUN_DATE).collect()]
-    all_marks = (spark.read.parquet(tables.marks).groupBy(RUN_DATE)
-                 .agg(F.max("landed_at").alias("landed_at")))
-    store = spark.read.parquet(tables.store).drop("batch")
-    return dates, store, all_marks
-
-
-def _merge_dates(spark: SparkSession, tables: StreamTables, dates: list[str], store: DataFrame,
-                 marks: DataFrame, keys: list[str], columns: list[str], batch_id: int,
-                 ) -> tuple[DataFrame, set[tuple[int, int]]]:
+    stored_marks = spark.read.parquet(tables.marks)
+    all_marks = stored_marks.groupBy(RUN_DATE).agg(F.max("landed_at").alias("landed_at"))
+    store = spark.read.parquet(tables.store)
+    # The marks tell which batches hold rows of these run dates; no other folder is read.
+    in_dates = F.col(RUN_DATE).isin(dates)
+    batches = [r[0] for r in stored_marks.where(in_dates).select("batch").distinct().collect()]
+    of_dates = store.where(F.col("batch").isin(batches) & in_dates)
+    return dates, of_dates.drop("batch"), store.drop("batch"), all_marks
+
+
+def _merge_dates(spark: SparkSession, tables: StreamTables, dates: list[str], of_dates: DataFrame,
+                 store: DataFrame, marks: DataFrame, keys: list[str], columns: list[str],
+                 batch_id: int) -> tuple[DataFrame, set[tuple[int, int]]]:
     """Every row that can win in the months that ``dates`` touch, and those months.
 
     Of each key, these are the current rows of ``dates`` and the best row of all others.
@@ -95,17 +99,17 @@ def _merge_dates(spark: SparkSession, tables: StreamTables, dates: list[str], st
     landings = marks.withColumnRenamed("landed_at", "ingestion_timestamp")
     landing = [RUN_DATE, "ingestion_timestamp"]
     in_dates = F.coalesce(F.col(RUN_DATE).isin(dates), F.lit(False))
-    of_dates = store.where(in_dates)
     rows = of_dates.join(landings, landing, "left_semi").select(*columns)
     months = set(_months(of_dates))
     if not sinks.is_committed(spark, tables.table):
         return rows, months
     table = sinks.read_partitioned(spark, tables.table, columns)
-    # A key can have its row in a month that none of its new rows belongs to.
-    months |= set(_months(table.where(~_in_months(months)).join(
-        of_dates.select(*keys).distinct(), keys, "left_semi")))
+    if "event_date" not in keys:
+        # A key without a day can have its row in a month that none of its new rows belongs to.
+        months |= set(_months(table.where(~_in_months(months)).join(
+            of_dates.select(*keys).distinct(), keys, "left_semi")))
     # Stored, their size is known, so a few keys don't make Spark shuffle the store.
-    replaced = sinks.materialize(spark, table.where(in_dates).join(
+    replaced = sinks.materialize(spark, table.where(F.col(RUN_DATE).isin(dates)).join(
         landings, landing, "left_anti").select(*keys).dropna(), f"{tables.staging}/replaced={batch_id}")
     if not replaced.isEmpty():
         older = sinks.materialize(spark, store.where(~in_dates).join(landings, landing, "left_semi").join(
@@ -121,11 +125,11 @@ def apply_quote_batch(spark: SparkSession, tables: StreamTables, batch: DataFram
     returns the (year, month) partitions it rewrote."""
     stamped = conform.stamp_lineage(batch, conform.LIVE_SOURCE, F.col("landed_at"))
     valid = layers.valid_quotes(stamped).select(*QUOTE_STORE_COLUMNS)
-    dates, store, marks = _record_batch(spark, tables, batch, valid, batch_id, "run_date")
+    dates, of_dates, store, marks = _record_batch(spark, tables, batch, valid, batch_id, "run_date")
     if not dates:
         return set()
-    rows, months = _merge_dates(spark, tables, dates, store, marks, ["ticker", "event_date"],
-                                QUOTE_STORE_COLUMNS, batch_id)
+    rows, months = _merge_dates(spark, tables, dates, of_dates, store, marks,
+                                ["ticker", "event_date"], QUOTE_STORE_COLUMNS, batch_id)
     if not months:
         return months
     return _replace_months(spark, tables, dedupe_quotes(rows, SILVER_STOCKS_COLUMNS), batch_id,
@@ -147,10 +151,10 @@ def apply_news_batch(spark: SparkSession, tables: StreamTables, batch: DataFrame
     """Fold one micro-batch of live news landing rows into the silver news table;
     returns the (year, month) partitions it rewrote."""
     valid = live_news_valid(batch)
-    dates, store, marks = _record_batch(spark, tables, batch, valid, batch_id, "scraped_date")
+    dates, of_dates, store, marks = _record_batch(spark, tables, batch, valid, batch_id, "scraped_date")
     if not dates:
         return set()
-    rows, months = _merge_dates(spark, tables, dates, store, marks, ["news_id"],
+    rows, months = _merge_dates(spark, tables, dates, of_dates, store, marks, ["news_id"],
                                 NEWS_STORE_COLUMNS, batch_id)
     if not months:
         return months
